@@ -17,6 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sources.schemas import ddl_columns
+
 from ledgerline.functions.compare import differs, greatest_first
 from ledgerline.functions.dates import (as_date, date_key, landed_on_or_before, next_midnight,
                                         timestamp_literal)
@@ -30,7 +32,7 @@ FIRST_LOAD_DATE = dt.date(2024, 1, 1)
 CUSTOMER_DIM_SCHEMA = (
     "customer_sk bigint, customer_id string, customer_name string, email string, city string, "
     "loyalty_tier string, start_date date, end_date date, is_current boolean")
-CUSTOMER_DIM_COLUMNS = [f.strip().split(" ")[0] for f in CUSTOMER_DIM_SCHEMA.split(",")]
+CUSTOMER_DIM_COLUMNS = ddl_columns(CUSTOMER_DIM_SCHEMA)
 # Attributes whose change opens a new customer version.
 TRACKED = ("city", "loyalty_tier")
 
@@ -38,14 +40,14 @@ PRODUCT_DIM_SCHEMA = (
     "product_sk bigint, product_id string, product_name string, category string, "
     "sub_category string, unit_price_standard decimal(10,2), is_active boolean, "
     "last_updated date")
-PRODUCT_DIM_COLUMNS = [f.strip().split(" ")[0] for f in PRODUCT_DIM_SCHEMA.split(",")]
+PRODUCT_DIM_COLUMNS = ddl_columns(PRODUCT_DIM_SCHEMA)
 PRODUCT_ATTRIBUTES = ["product_name", "category", "sub_category", "unit_price_standard",
                       "is_active"]
 
 WAREHOUSE_DIM_SCHEMA = (
     "warehouse_sk bigint, warehouse_id string, warehouse_name string, city string, "
     "region string, country string, is_active boolean")
-WAREHOUSE_DIM_COLUMNS = [f.strip().split(" ")[0] for f in WAREHOUSE_DIM_SCHEMA.split(",")]
+WAREHOUSE_DIM_COLUMNS = ddl_columns(WAREHOUSE_DIM_SCHEMA)
 
 
 def empty_customer_dim(spark: SparkSession) -> DataFrame:

@@ -74,14 +74,14 @@ def build_fact_sales_point_in_time(silver_orders: DataFrame, customer_dim: DataF
     first = Window.partitionBy("customer_id").orderBy("start_date")
     versions = customer_dim.select(
         F.col("customer_id").alias("v_customer_id"), "customer_sk",
-        F.when(F.row_number().over(first) == 1, F.lit(dt.date(1, 1, 1)))
-         .otherwise(F.col("start_date")).alias("valid_from"),
+        (F.row_number().over(first) == 1).alias("is_first"),
+        F.col("start_date").alias("valid_from"),
         F.col("end_date").alias("valid_to"))
     cond = ((F.col("customer_id") == F.col("v_customer_id"))
-            & (F.col("order_date") >= F.col("valid_from"))
+            & (F.col("is_first") | (F.col("order_date") >= F.col("valid_from")))
             & (F.col("valid_to").isNull() | (F.col("order_date") < F.col("valid_to"))))
-    keyed = silver_orders.join(versions, cond, "left").drop("v_customer_id", "valid_from",
-                                                            "valid_to")
+    keyed = silver_orders.join(versions, cond, "left").drop("v_customer_id", "is_first",
+                                                            "valid_from", "valid_to")
     keyed = lookup_keys(keyed, [(product_dim, "product_id", "product_sk"),
                                 (warehouse_dim, "warehouse_id", "warehouse_sk")])
     return (add_revenue(keyed, rate)

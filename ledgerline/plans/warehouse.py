@@ -7,12 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources.schemas import ddl_columns
 from ledgerline.sources.storage import path_exists
 
 RUN_LOG_SCHEMA = (
     "layer string, table_name string, source_system string, pipeline_run_id string, "
     "load_date date, records_written bigint, status string, logged_at timestamp_ntz")
-RUN_LOG_COLUMNS = [f.strip().split(" ")[0] for f in RUN_LOG_SCHEMA.split(",")]
+RUN_LOG_COLUMNS = ddl_columns(RUN_LOG_SCHEMA)
 
 
 @dataclass(frozen=True)

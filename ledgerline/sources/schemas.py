@@ -47,3 +47,9 @@ SOURCE_FEEDS: dict[str, str] = {
 
 def feed_schema(name: str) -> StructType:
     return StructType.fromDDL(FEED_SCHEMAS[name])
+
+
+def ddl_columns(ddl: str) -> list[str]:
+    """Column names of a DDL string such as ``"a bigint, b decimal(10,2)"``."""
+    import re
+    return re.findall(r"(?:^|,)\s*(\w+)\s", ddl)
