@@ -94,12 +94,27 @@ def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     Partitions absent from ``df`` are left alone; rewriting a batch twice
     leaves one copy.  This is the idempotent form of an append per run.
     """
-    (df.write.mode("overwrite")
+    (clustered_for_partitions(df, partition_by)
+       .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
 
 
+def clustered_for_partitions(df: DataFrame, partition_by: Sequence[str],
+                             partitions: int | None = None) -> DataFrame:
+    """Range-partition rows on the output partition columns plus a row hash.
+
+    Each write task then holds few output partitions, so a partition is
+    written as one or a few files rather than one file per task.  The row
+    hash lets the range bounds split a partition that holds a large share
+    of the rows across several tasks instead of one.
+    """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(partitions, *partition_by, F.xxhash64(*df.columns))
+
+
 def replace_partition(df: DataFrame, path: str, column: str, value) -> str:
     """Replace exactly the ``column=value`` partition of a table.
 
