@@ -57,14 +57,23 @@ class Builds:
     def silver_orders(self):
         return build_silver_orders(self.landing.order_feed, self.catalogue(), self.day)
 
+    # Dimensions are materialised once per instance: their surrogate keys
+    # come from a checkpointed ranking, and facts and KPIs reuse them.
     def customer_dim(self):
-        return customer_dim_history(self.landing.crm_extracts, self.day, self.first)
+        if "_customers" not in self.__dict__:
+            self._customers = customer_dim_history(self.landing.crm_extracts, self.day,
+                                                   self.first)
+        return self._customers
 
     def product_dim(self):
-        return product_dim_upsert(self.landing.catalogue_snapshots, self.day)
+        if "_products" not in self.__dict__:
+            self._products = product_dim_upsert(self.landing.catalogue_snapshots, self.day)
+        return self._products
 
     def warehouse_dim(self):
-        return warehouse_dim(self.landing.warehouse_sites)
+        if "_warehouses" not in self.__dict__:
+            self._warehouses = warehouse_dim(self.landing.warehouse_sites)
+        return self._warehouses
 
     def fact_sales(self):
         return build_fact_sales(self.silver_orders(), self.customer_dim(), self.product_dim(),
