@@ -216,3 +216,36 @@ def gold_contract_rejects(spark: SparkSession, landing_root: str, load_date=None
 def gold_inputs(spark: SparkSession, landing_root: str, load_date=None) -> Builds:
     landing = Landing(spark, landing_root)
     return Builds(landing, resolve_day(landing, load_date))
+
+
+def backfill_daily_facts(spark: SparkSession, landing_root: str, start: str = "2024-01-01",
+                         end: str = "2024-06-30", warehouse: str | None = None) -> DataFrame:
+    """Write both facts for every load date of a range and summarise each date.
+
+    All partitions come from one set-based computation and one write per
+    fact; the write replaces exactly the dates of the range.
+    """
+    from ledgerline.operators.backfill import inventory_for_range, sales_for_range
+    from ledgerline.sources.storage import append_partitions
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    landing = Landing(spark, landing_root)
+    b = Builds(landing, last)
+    wh = fresh_warehouse(spark, warehouse, "backfill")
+    customers, products, warehouses = b.customer_dim(), b.product_dim(), b.warehouse_dim()
+    append_partitions(sales_for_range(landing.order_feed, landing.catalogue_snapshots, customers,
+                                      products, warehouses, first, last),
+                      wh.gold("fact_sales"), ["load_date"])
+    append_partitions(inventory_for_range(landing.stock_snapshots, landing.catalogue_snapshots,
+                                          products, warehouses, first, last),
+                      wh.gold("fact_inventory"), ["load_date"])
+    sales = spark.read.parquet(wh.gold("fact_sales")).groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("sales_rows"),
+        F.sum("net_revenue").cast("decimal(24,2)").alias("net_revenue_total"))
+    stock = spark.read.parquet(wh.gold("fact_inventory")).groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("inventory_rows"),
+        F.sum("units_dispatched").cast("bigint").alias("units_dispatched_total"))
+    return (sales.join(stock, "load_date", "full")
+                 .select("load_date", F.coalesce("sales_rows", F.lit(0)).alias("sales_rows"),
+                         "net_revenue_total",
+                         F.coalesce("inventory_rows", F.lit(0)).alias("inventory_rows"),
+                         "units_dispatched_total"))

@@ -37,3 +37,17 @@ def test_gold_load_writes_nine_tables(spark, small, scratch):
                                                              warehouse=scratch).collect()}
     assert len(log) == 9
     assert log["date_dim"] == (dt.date(2030, 12, 31) - dt.date(2020, 1, 1)).days + 1
+
+
+def test_backfill_matches_single_date_facts(spark, small, scratch):
+    from ledgerline.plans.gold import backfill_daily_facts
+    out = {r.load_date: r for r in backfill_daily_facts(
+        spark, small, "2024-02-10", "2024-02-20", warehouse=scratch).collect()}
+    assert len(out) == 11
+    for day in (dt.date(2024, 2, 10), dt.date(2024, 2, 20)):
+        b = builds(spark, small, day)
+        sales = b.fact_sales().agg(F.count(F.lit(1)), F.sum("net_revenue")).first()
+        stock = b.fact_inventory().agg(F.count(F.lit(1)), F.sum("units_dispatched")).first()
+        got = out[day]
+        assert (got.sales_rows, got.net_revenue_total) == (sales[0], sales[1])
+        assert (got.inventory_rows, got.units_dispatched_total) == (stock[0], stock[1])
