@@ -113,3 +113,17 @@ def data_quality_summary(spark: SparkSession, landing_root: str) -> DataFrame:
                                         landing.warehouse_sites)
 
 
+
+
+def pii_column_scan(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Personal-data classification of the text columns of the customer and order feeds.
+
+    Bronze and Silver carry the same columns as these feeds, so the tags
+    apply to every layer.
+    """
+    from ledgerline.operators.privacy import pii_column_scan as scan
+    from ledgerline.sources.api_pages import parse_order_pages
+    landing = Landing(spark, landing_root)
+    api_rows, _ = parse_order_pages(landing.order_api_pages)
+    return scan({"crm_extracts": landing.crm_extracts, "order_feed": landing.order_feed,
+                 "order_api_pages": api_rows})

@@ -56,3 +56,16 @@ def test_drop_lines(spark):
     assert sorted((r.line_no, r.reason) for r in rejects.collect()) == [
         (6, "bad_value"), (7, "wrong_field_count"), (8, "wrong_field_count"),
         (9, "bad_value"), (10, "bad_value"), (11, "bad_value")]
+
+
+def test_pii_scan_tags_names_and_emails(spark):
+    from ledgerline.operators.privacy import pii_column_scan
+    # Made-up customer records for the test.
+    df = spark.createDataFrame(
+        [("CU01", "Ann Berg", "ann@example.org", "2024-06-30", "+44 20 7946 0958"),
+         ("CU02", "Bo Lind", "BO@EXAMPLE.ORG", "2024-1-2", "555-123-4567"),
+         ("CU03", None, None, None, None)],
+        "customer_id string, customer_name string, email string, order_date string, tel string")
+    got = {r.column_name: r.pii_class for r in pii_column_scan({"t": df}).collect()}
+    assert got == {"customer_id": "customer_identifier", "customer_name": "person_name",
+                   "email": "email", "order_date": None, "tel": "phone"}
