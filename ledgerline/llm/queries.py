@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import decontamination, fingerprints, mixing, sharding
+from ledgerline.llm import decontamination, fingerprints, mixing, repeats, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +30,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document over 16 shards, and its shard over 17."""
     return sharding.shard_report(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages that occur earlier in the corpus."""
+    return repeats.repeat_report(_table(spark, folder, "documents"))
