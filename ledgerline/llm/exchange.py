@@ -21,14 +21,14 @@ _SCHEMA = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("codes", pa.b
                      ("first", pa.binary()), ("second", pa.binary())])
 
 
-def in_chunks(documents: DataFrame, chunks: int) -> DataFrame:
-    """``doc_id``, ``text``, ``place`` and ``chunk`` of all documents.
+def in_chunks(documents: DataFrame, chunks: int, *more: str) -> DataFrame:
+    """``doc_id``, ``text``, ``place``, ``chunk`` and ``more`` columns of all documents.
 
     ``place`` is the id, by which chunks are dealt.  Rows without one get a place behind all ids up
     to 2**62, from their text.
     """
     late = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(2**62))
-    rows = documents.select("doc_id", "text", F.coalesce("doc_id", late).alias("place"))
+    rows = documents.select("doc_id", "text", F.coalesce("doc_id", late).alias("place"), *more)
     return rows.withColumn("chunk", F.pmod(F.xxhash64("place"), F.lit(chunks)).cast("int"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import decontamination, fingerprints, mixing, repeats, sharding
+from ledgerline.llm import decontamination, fingerprints, language_model, mixing, repeats, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages that occur earlier in the corpus."""
     return repeats.repeat_report(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents."""
+    return language_model.language_model_report(_table(spark, folder, "documents"))
