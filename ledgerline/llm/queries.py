@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import decontamination, fingerprints, language_model, mixing, repeats, sharding
+from ledgerline.llm import (decontamination, fingerprints, language_id, language_model, mixing,
+                            near_duplicates, repeats, sharding, toxicity, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +41,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of all documents."""
     return language_model.language_model_report(_table(spark, folder, "documents"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_components(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    return language_id.language_report(_table(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Records read back from web archives of all pages."""
+    return warc.archive_report(_table(spark, folder, "pages"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document."""
+    return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

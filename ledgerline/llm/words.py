@@ -14,6 +14,9 @@ import pyarrow as pa
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[32, *range(9, 14)]] = True
+#: All of ASCII but digits and letters, for words without punctuation.
+PUNCTUATION = np.arange(256) < 128
+PUNCTUATION[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
@@ -53,13 +56,14 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data, offsets - offsets[0]
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
-    """Hash every word of ``texts``; ``lower`` folds A-Z first."""
+def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = True,
+                separators: np.ndarray = _SEPARATOR) -> Words:
+    """Hash every word of ``texts``; ``lower`` folds A-Z first.  ``separators`` marks byte values."""
     data, offsets = text_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none.astype(np.uint64), np.zeros(len(offsets), np.int64), none, none, data)
-    inside = ~_SEPARATOR[data]
+    inside = ~separators[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
