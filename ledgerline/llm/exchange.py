@@ -4,7 +4,7 @@ Some questions about a text depend on all others: how often is this word sequenc
 occurred before?  Documents are dealt into chunks that fit in memory.  Each chunk sends every
 distinct code once, packed with those of the same code range; each range is settled as a whole
 and answers every chunk that asked.  A code that fills a third of the corpus so costs one entry
-for each chunk, and codes travel as packed numbers in binary columns instead of a row each.
+for each chunk, and codes travel compressed in binary columns instead of a row each.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PACKED = "part int, chunk int, codes binary, first binary, second binary"
+_CODEC = pa.Codec("zstd", 1)
 _SCHEMA = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("codes", pa.binary()),
                      ("first", pa.binary()), ("second", pa.binary())])
 
@@ -32,10 +33,9 @@ def in_chunks(documents: DataFrame, chunks: int, *more: str) -> DataFrame:
     return rows.withColumn("chunk", F.pmod(F.xxhash64("place"), F.lit(chunks)).cast("int"))
 
 
-def chunk_count(documents: DataFrame, rows: int = 2000) -> int:
-    """Chunks of about ``rows`` documents, and some for every shuffle partition; a power of two."""
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return 1 << max(4 * parts, documents.count() // rows).bit_length() - 1
+def chunk_count(documents: DataFrame, rows: int = 1000) -> int:
+    """Chunks of one to two thousand documents; a power of two, and 16 at least."""
+    return 1 << max(16, documents.count() // rows).bit_length() - 1
 
 
 def shortened(codes: np.ndarray, parts: int) -> np.ndarray:
@@ -44,33 +44,48 @@ def shortened(codes: np.ndarray, parts: int) -> np.ndarray:
     return codes >> np.uint64(lost) << np.uint64(lost)
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, all highest bytes first and so on, as these compress well."""
+    width = values.dtype.itemsize
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, width)[:, ::-1].T.tobytes()
+    return len(values).to_bytes(4, "little") + _CODEC.compress(planes, asbytes=True) if planes else b""
+
+
+def _expanded(packed: bytes, kind: np.dtype) -> np.ndarray:
+    if not packed:
+        return np.zeros(0, kind)
+    width = np.dtype(kind).itemsize
+    planes = _CODEC.decompress(packed[4:], width * int.from_bytes(packed[:4], "little"))
+    planes = np.frombuffer(planes, np.uint8).reshape(width, -1)[::-1].T
+    return np.ascontiguousarray(planes).reshape(-1).view(kind)
+
+
 def _written(codes: np.ndarray, parts: int) -> bytes:
-    """Sorted codes of one range byte by byte: all highest bytes first, as these compress well."""
-    inner = codes << np.uint64(parts.bit_length() - 1)
-    return inner.byteswap().view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+    """Sorted codes of one range as the steps from each to the next."""
+    inner = codes << np.uint64(parts.bit_length() - 1) >> np.uint64(16)
+    return _squeezed(np.diff(inner, prepend=np.uint64(0)))
 
 
 def _read(packed: bytes, part: int, parts: int) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(6, -1).T
-    inner = np.zeros((len(planes), 8), np.uint8)
-    inner[:, :6] = planes
     bits = parts.bit_length() - 1
-    inner = inner.reshape(-1).view(np.uint64).byteswap() >> np.uint64(bits)
-    return inner | np.uint64(part << (64 - bits) if bits else 0)
+    inner = np.cumsum(_expanded(packed, np.uint64), dtype=np.uint64) << np.uint64(16) >> np.uint64(bits)
+    return inner | np.uint64(part << (64 - bits))
 
 
-def pack(chunk: int, parts: int, codes: np.ndarray, first: np.ndarray,
+def pack(chunk: int, parts: int, codes: np.ndarray, first: np.ndarray | None = None,
          second: np.ndarray | None = None) -> pa.Table:
-    """One row for each of ``parts`` code ranges (a power of two) with its share of the codes.
+    """A row for each code range in use, of ``parts`` (a power of two), with its share of the codes.
 
-    ``codes`` are sorted, distinct and ``shortened``; ``first`` and ``second`` belong to them.
+    ``codes`` are sorted, distinct and ``shortened``; ``first`` and ``second`` belong to them.  No
+    more rows than codes arise, however many ranges there are.
     """
     edges = np.arange(1, parts, dtype=np.uint64) << np.uint64(65 - parts.bit_length())
     cuts = [0, *np.searchsorted(codes, edges).tolist(), len(codes)]
-    spans = list(zip(cuts, cuts[1:]))
-    values = lambda a: [b""] * parts if a is None else [a[i:j].tobytes() for i, j in spans]
-    return pa.table([pa.array(range(parts), pa.int32()), pa.array([chunk] * parts, pa.int32()),
-                     pa.array([_written(codes[i:j], parts) for i, j in spans], pa.binary()),
+    spans = [(part, i, j) for part, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+    values = lambda a: [b"" if a is None else _squeezed(a[i:j]) for _, i, j in spans]
+    return pa.table([pa.array([part for part, _, _ in spans], pa.int32()),
+                     pa.array([chunk] * len(spans), pa.int32()),
+                     pa.array([_written(codes[i:j], parts) for _, i, j in spans], pa.binary()),
                      pa.array(values(first), pa.binary()), pa.array(values(second), pa.binary())],
                     schema=_SCHEMA)
 
@@ -81,9 +96,9 @@ def unpack_codes(table: pa.Table, parts: int) -> np.ndarray:
     return np.concatenate([_read(c, p, parts) for c, p in rows] or [np.zeros(0, np.uint64)])
 
 
-def unpack(table: pa.Table, name: str, kind: type) -> np.ndarray:
+def unpack(table: pa.Table, name: str, kind: np.dtype) -> np.ndarray:
     """The packed values of all rows of a column, one after another."""
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    return np.concatenate([np.zeros(0, kind), *(_expanded(v, kind) for v in table.column(name).to_pylist())])
 
 
 def ask(chunked: DataFrame, question: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
@@ -96,29 +111,30 @@ def ask(chunked: DataFrame, question: Callable[[int, pa.Table], pa.Table]) -> Da
 def settle(packed: DataFrame, parts: int, kinds: tuple, answer: Callable[..., tuple]) -> DataFrame:
     """Answer all chunks for every code range.
 
-    ``answer(codes, first, second)`` gets the entries of a range, sorted by code and, for equal
-    codes, by chunk.  It returns ``(keep, first, note)``: which entries go back to the chunks that
-    sent them, a value for each entry, and bytes that every chunk receives once for the range.
+    ``answer(codes, first, second)`` gets the entries of a range, sorted by code.  It returns which
+    entries go back to the chunks that sent them, and up to two arrays of values for all entries.
     ``kinds`` are the types of the values sent.
     """
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by("chunk")
-        codes = unpack_codes(table, parts)
-        owner = np.repeat(np.arange(table.num_rows),
-                          [len(c) // 6 for c in table.column("codes").to_pylist()])
+        part = key[0].as_py()
+        sent = [_read(c, part, parts) for c in table.column("codes").to_pylist()]
+        owner = np.repeat(np.arange(len(sent)), [len(c) for c in sent])
+        codes = np.concatenate(sent)
         order = np.argsort(codes, kind="stable")
-        first, second = unpack(table, "first", kinds[0]), unpack(table, "second", kinds[1])
-        keep, values, note = answer(codes[order], first[order],
-                                    second[order] if len(second) else second)
-        kept = order[keep]
-        back = np.argsort(kept, kind="stable")
-        kept, values = kept[back], values[keep][back]
-        cuts = np.searchsorted(owner[kept], np.arange(table.num_rows + 1)).tolist()
-        spans = list(zip(cuts, cuts[1:]))
-        return pa.table([table.column("part").cast(pa.int32()), table.column("chunk").cast(pa.int32()),
-                         pa.array([_written(codes[kept[i:j]], parts) for i, j in spans], pa.binary()),
-                         pa.array([values[i:j].tobytes() for i, j in spans], pa.binary()),
-                         pa.array([note] * len(spans), pa.binary())], schema=_SCHEMA)
+        keep, *values = answer(codes[order], *(unpack(table, name, kind)[order] for name, kind in
+                                               zip(("first", "second"), kinds)))
+        back = np.argsort(order[keep], kind="stable")
+        kept = order[keep][back]
+        cuts = np.searchsorted(owner[kept], np.arange(len(sent) + 1)).tolist()
+        spans = [(row, i, j) for row, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+        chunks = table.column("chunk").to_pylist()
+        values = [v[keep][back] for v in values]
+        columns = [pa.array([_squeezed(v[i:j]) for _, i, j in spans], pa.binary()) for v in values]
+        columns += [pa.array([b""] * len(spans), pa.binary())] * (2 - len(values))
+        return pa.table([pa.array([part] * len(spans), pa.int32()),
+                         pa.array([chunks[row] for row, _, _ in spans], pa.int32()),
+                         pa.array([_written(codes[kept[i:j]], parts) for _, i, j in spans], pa.binary()),
+                         *columns], schema=_SCHEMA)
     return packed.groupBy("part").applyInArrow(run, PACKED)
 
 

@@ -12,6 +12,7 @@ of the automaton that its texts can reach.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.exchange import (ask, chunk_count, in_chunks, lookup, pack, runs,
+from ledgerline.llm.exchange import (PACKED, ask, chunk_count, in_chunks, lookup, pack, runs,
                                      settle, shortened, unpack, unpack_codes, with_answers)
-from ledgerline.llm.words import mix, split_words
+from ledgerline.llm.words import mix, slices, split_words
 
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -53,13 +54,11 @@ class Tokens:
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.bounds[:-1])
 
-    def counted(self, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct codes of words and pairs, how often texts to learn from have them, is-word."""
+    def counted(self, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct codes of words and pairs, and how often texts to learn from have them."""
         codes, where = np.unique(np.concatenate((self.words, self.pairs)), return_inverse=True)
         learned = np.tile(np.repeat(learn, np.diff(self.bounds)), 2)
-        word = np.zeros(len(codes), np.uint8)
-        word[where[:len(self.words)]] = 1
-        return codes, np.bincount(where[learned], minlength=len(codes)), word
+        return codes, np.bincount(where[learned], minlength=len(codes))
 
 
 @dataclass
@@ -96,6 +95,26 @@ def learns_from(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 != 1
 
 
+def vocabulary(documents: DataFrame, parts: int) -> tuple[int, int]:
+    """Number of tokens and of distinct tokens in all texts."""
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch.column("text")):
+                tokens = Tokens.read(batch.column("text").slice(start, end - start), parts)
+                codes, counts = np.unique(tokens.words, return_counts=True)
+                yield from pack(0, parts, codes, counts).to_batches()
+
+    def distinct(key: tuple, table: pa.Table) -> pa.Table:
+        seen = [unpack_codes(table.slice(i, 1), parts) for i in range(table.num_rows)]
+        return pa.table({"tokens": [int(unpack(table, "first", np.int64).sum())],
+                         "distinct": [len(np.unique(np.concatenate(seen)))]})
+
+    sums = (documents.select("text").mapInArrow(words, PACKED).groupBy("part")
+            .applyInArrow(distinct, "tokens bigint, distinct bigint")
+            .agg(F.sum("tokens"), F.sum("distinct")).first())
+    return sums[0] or 0, sums[1] or 0
+
+
 def score_texts(documents: DataFrame, learn: Column, prior: float = PRIOR) -> DataFrame:
     """log10 probability of every whole text under a model of the texts where ``learn`` holds.
 
@@ -106,25 +125,23 @@ def score_texts(documents: DataFrame, learn: Column, prior: float = PRIOR) -> Da
     parts = chunk_count(documents)
     learned = documents.withColumn("learned", F.coalesce(learn, F.lit(False)))
     chunked = in_chunks(learned, parts, "learned")
+    total, distinct = vocabulary(learned.where("learned"), parts)
 
     def count(chunk: int, table: pa.Table) -> pa.Table:
         tokens = Tokens.read(table.column("text"), parts)
-        codes, counts, word = tokens.counted(table.column("learned").to_numpy())
-        return pack(chunk, parts, codes, counts.astype(np.uint32), word)
+        codes, counts = tokens.counted(table.column("learned").to_numpy())
+        return pack(chunk, parts, codes, counts.astype(np.uint32))
 
-    def add_up(codes: np.ndarray, counts: np.ndarray, word: np.ndarray) -> tuple:
+    def add_up(codes: np.ndarray, counts: np.ndarray) -> tuple:
         at, run = runs(codes)
-        totals = np.add.reduceat(counts.astype(np.int64), at) if len(at) else at
-        words = totals[word[at] == 1]
-        return (totals[run] > counts, totals[run],
-                np.array([words.sum(), np.count_nonzero(words)], np.int64).tobytes())
+        totals = np.add.reduceat(counts.astype(np.int64), at)[run]
+        return totals > counts, totals
 
     def score(chunk: int, table: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = Tokens.read(table.column("text"), parts)
-        codes, counts, _ = tokens.counted(table.column("learned").to_numpy())
+        codes, counts = tokens.counted(table.column("learned").to_numpy())
         at, elsewhere = lookup(unpack_codes(answers, parts), codes)
         counts[elsewhere] = unpack(answers, "first", np.int64)[at[elsewhere]]
-        total, distinct = unpack(answers, "second", np.int64).reshape(-1, 2).sum(axis=0).tolist()
         seen, root, way = Automaton(codes, counts, total, distinct, prior).read(tokens)
         rows = table.num_rows
         return pa.table({
@@ -133,7 +150,7 @@ def score_texts(documents: DataFrame, learn: Column, prior: float = PRIOR) -> Da
             "train_tokens": np.full(rows, total), "base_score": tokens.per_text(root),
             "score": tokens.per_text(way)})
 
-    totals = settle(ask(chunked, count), parts, (np.uint32, np.uint8), add_up)
+    totals = settle(ask(chunked, count), parts, (np.uint32,), add_up)
     return with_answers(chunked, totals, score, "doc_id bigint, learned boolean, n_tokens bigint, "
                         "n_known bigint, train_tokens bigint, base_score double, score double")
 

@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerline.llm.exchange import (PACKED, ask, chunk_count, in_chunks, lookup, pack, runs, settle,
-                                     shortened, unpack, unpack_codes, with_answers)
+                                     shortened, unpack_codes, with_answers)
 from ledgerline.llm.words import Words, sequence_codes, split_words, text_bytes
 
 PASSAGE = 20
 BLOCK = PASSAGE // 2
-_ORDER = np.dtype([("doc", np.int64), ("start", np.int64)])
 
 
 def _ordered(table: pa.Table) -> pa.Table:
@@ -67,13 +66,11 @@ def repeated_words(documents: DataFrame,
         seen[inverse[inside % BLOCK == 0]] |= 4
         return pack(chunk, parts, distinct, seen)
 
-    def on_anchor(codes, seen, _):
-        if not len(codes):
-            return np.zeros(0, bool), seen, b""
+    def on_anchor(codes: np.ndarray, seen: np.ndarray) -> tuple:
         at, run = runs(codes)
         often = np.add.reduceat((seen & 3).astype(np.int64), at) > 1
         anchored = np.bitwise_or.reduceat(seen, at) >= 4
-        return (often & anchored)[run], seen[:len(codes)] & 0, b""
+        return ((often & anchored)[run],)
 
     def passages(chunk: int, table: pa.Table, answers: pa.Table) -> pa.Table:
         table = _ordered(table)
@@ -83,30 +80,26 @@ def repeated_words(documents: DataFrame,
         distinct, at = np.unique(shortened(codes, parts), return_index=True)
         return pack(chunk, parts, distinct, *_position(table, words, first[at]))
 
-    def first_place(codes, doc, start):
-        if not len(codes):
-            return np.zeros(0, bool), np.zeros(0, _ORDER), b""
+    def first_place(codes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple:
         at, run = runs(codes)
-        order = np.lexsort((start, doc, codes))
-        best = np.zeros(len(codes), _ORDER)
-        best["doc"], best["start"] = doc[order][at][run], start[order][at][run]
-        return np.ones(len(codes), bool), best, b""
+        first = np.lexsort((start, doc, codes))[at][run]
+        return ((doc != doc[first]) | (start != start[first]),)
 
     def mark(chunk: int, table: pa.Table, answers: pa.Table) -> pa.Table:
         table = _ordered(table)
         words = split_words(table.column("text"), lower=False)
         codes, first = sequence_codes(words, PASSAGE)
-        known, places = unpack_codes(answers, parts), unpack(answers, "first", _ORDER)
-        at, found = lookup(known, shortened(codes, parts))
-        codes, first, places = codes[found], first[found], places[at[found]] if len(known) else places
-        doc, start = _position(table, words, first)
-        later = (places["doc"] != doc) | (places["start"] != start)
+        codes = shortened(codes, parts)
+        earlier = lookup(unpack_codes(answers, parts), codes)[1]
+        again = np.ones(len(codes), bool)
+        again[np.unique(codes, return_index=True)[1]] = False
+        later = first[earlier | again]
         change = np.zeros(len(words.codes) + 1, np.int64)
-        np.add.at(change, first[later], 1)
-        np.add.at(change, first[later] + PASSAGE, -1)
+        np.add.at(change, later, 1)
+        np.add.at(change, later + PASSAGE, -1)
         return finish(table, words, np.cumsum(change[:-1]) > 0)
 
-    anchors = settle(ask(chunked, runs_and_anchors), parts, (np.uint8, np.uint8), on_anchor)
+    anchors = settle(ask(chunked, runs_and_anchors), parts, (np.uint8,), on_anchor)
     candidates = with_answers(chunked, anchors, passages, PACKED)
     firsts = settle(candidates, parts, (np.int64, np.int64), first_place)
     return with_answers(chunked, firsts, mark, schema)
