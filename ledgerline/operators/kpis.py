@@ -64,8 +64,12 @@ def kpi_inventory_turnover(fact_inventory: DataFrame, product_dim: DataFrame) ->
         F.sum("stock_on_hand").cast("decimal(20,0)").alias("stock_sum"),
         F.count("stock_on_hand").cast("decimal(20,0)").alias("stock_rows"))
     mean = F.try_divide(F.col("stock_sum"), F.col("stock_rows"))
-    ratio = F.try_divide(F.col("total_dispatched").cast("decimal(20,0)") * F.col("stock_rows"),
-                         F.col("stock_sum"))
+    # Ten-thousandths in whole numbers, so that halves are rounded up once and exactly.
+    product = F.col("total_dispatched").cast("decimal(20,0)") * F.col("stock_rows").cast("decimal(12,0)")
+    divisor = F.when(F.col("stock_sum") != 0, F.abs("stock_sum"))
+    doubled = (F.abs(product) * 20000 + divisor).cast("decimal(38,0)")
+    steps = F.floor((doubled - doubled % (2 * divisor)) / (2 * divisor) + F.lit(0.5).cast("decimal(2,1)"))
+    ratio = F.signum(product) * F.signum("stock_sum") * steps / 10000
     return sums.select(
         "category", "total_dispatched",
         F.round(mean, 2).cast("decimal(12,2)").alias("avg_stock"),

@@ -48,7 +48,7 @@ def stock_below_threshold(spark: SparkSession, landing_root: str, load_date=None
 def inventory_movement_monthly(spark: SparkSession, landing_root: str,
                                load_date=None) -> DataFrame:
     landing = Landing(spark, landing_root)
-    day = resolve_day(landing, load_date)
+    day = resolve_day(load_date)
     return analytics.inventory_movement_monthly(
         landing.stock_snapshots, silver_catalogue_snapshot(landing.catalogue_snapshots, day))
 

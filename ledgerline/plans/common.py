@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date
@@ -15,8 +15,13 @@ from ledgerline.operators.facts import build_fact_inventory, build_fact_sales
 from ledgerline.operators.snapshots import (silver_catalogue_snapshot,
                                             silver_inventory_snapshot)
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.session import scratch_location
+from ledgerline.session import checkpoint_root, scratch_location
 from ledgerline.sources.landing import Landing
+from ledgerline.sources.storage import is_complete
+
+
+#: Load date of reports and jobs that are started without one: the last night of the history.
+DEFAULT_LOAD_DATE = dt.date(2024, 6, 30)
 
 
 def landing_days(landing: Landing, feed: str = "order_feed") -> tuple[dt.date, dt.date]:
@@ -25,17 +30,24 @@ def landing_days(landing: Landing, feed: str = "order_feed") -> tuple[dt.date, d
     return row[0].date(), row[1].date()
 
 
-def resolve_day(landing: Landing, value, feed: str = "order_feed") -> dt.date:
-    """The given load date, or the newest landing day of ``feed`` when none is given."""
-    if value is not None:
-        return as_date(value)
-    return landing_days(landing, feed)[1]
+def resolve_day(value) -> dt.date:
+    """The given load date, or the default one."""
+    return DEFAULT_LOAD_DATE if value is None else as_date(value)
 
 
 def first_day(landing: Landing, feed: str = "crm_extracts") -> dt.date:
     return landing_days(landing, feed)[0]
 
 
+def stored_warehouses(spark: SparkSession, warehouse: Warehouse) -> DataFrame | None:
+    """The warehouse dimension of earlier runs, detached from the files that a run replaces."""
+    path = warehouse.gold("warehouse_dim")
+    if not is_complete(spark, path):
+        return None
+    checkpoint_root(spark)
+    return spark.read.parquet(path).checkpoint()
+
+
 def fresh_warehouse(spark: SparkSession, warehouse: str | None, name: str) -> Warehouse:
     return Warehouse(warehouse or scratch_location(spark, name))
 
@@ -43,6 +55,9 @@ def fresh_warehouse(spark: SparkSession, warehouse: str | None, name: str) -> Wa
 class Builds:
     """Lazily composed Silver and Gold inputs at one load date."""
 
+    #: The stored warehouse dimension, whose keys are kept; None for a first load.
+    known_warehouses = None
+
     def __init__(self, landing: Landing, load_date: dt.date, first_date: dt.date | None = None):
         self.landing = landing
         self.day = load_date
@@ -72,7 +87,7 @@ class Builds:
 
     def warehouse_dim(self):
         if "_warehouses" not in self.__dict__:
-            self._warehouses = warehouse_dim(self.landing.warehouse_sites)
+            self._warehouses = warehouse_dim(self.landing.warehouse_sites, self.known_warehouses)
         return self._warehouses
 
     def fact_sales(self):
@@ -86,4 +101,4 @@ class Builds:
 
 def builds(spark: SparkSession, landing_root: str, load_date=None) -> Builds:
     landing = Landing(spark, landing_root)
-    return Builds(landing, resolve_day(landing, load_date))
+    return Builds(landing, resolve_day(load_date))

@@ -13,7 +13,8 @@ from ledgerline.operators.dimensions import (CUSTOMER_DIM_COLUMNS, PRODUCT_DIM_C
                                              build_dim_date)
 from ledgerline.operators.facts import (INVENTORY_COLUMNS, SALES_COLUMNS, build_fact_inventory,
                                         build_fact_sales, build_fact_sales_point_in_time)
-from ledgerline.plans.common import Builds, builds, fresh_warehouse, resolve_day
+from ledgerline.plans.common import (Builds, builds, fresh_warehouse, resolve_day,
+                                     stored_warehouses)
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.landing import Landing
 from ledgerline.sources.storage import overwrite_table, replace_partition
@@ -74,6 +75,7 @@ def run_gold_star_load(b: Builds, warehouse: Warehouse, ctx: RunContext,
     """
     spark = b.landing.spark
     day = ctx.load_date
+    b.known_warehouses = stored_warehouses(spark, warehouse)
     counts = {
         "date_dim": write_whole(build_dim_date(spark, *DATE_RANGE), warehouse.gold("date_dim"),
                                 "date_dim"),
@@ -215,7 +217,7 @@ def gold_contract_rejects(spark: SparkSession, landing_root: str, load_date=None
 
 def gold_inputs(spark: SparkSession, landing_root: str, load_date=None) -> Builds:
     landing = Landing(spark, landing_root)
-    return Builds(landing, resolve_day(landing, load_date))
+    return Builds(landing, resolve_day(load_date))
 
 
 def backfill_daily_facts(spark: SparkSession, landing_root: str, start: str = "2024-01-01",

@@ -20,12 +20,22 @@ from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.api_pages import PAGE_ROW_COLUMNS, parse_order_pages
 from ledgerline.sources.drop_files import parse_drop_lines
 from ledgerline.sources.landing import Landing
-from ledgerline.sources.schemas import SOURCE_FEEDS, ddl_columns, FEED_SCHEMAS
+from ledgerline.sources.schemas import FEED_SCHEMAS, SOURCE_FEEDS, ddl_columns, feed_schema
 from ledgerline.sources.storage import (append_partitions, check_schema, overwrite_table,
-                                        table_schema, write_snapshot)
+                                        newest_version, table_schema, write_version)
 
 AUDIT_COLUMNS = ["source_system", "pipeline_run_id", "ingestion_timestamp"]
 BRONZE_PARTITIONS = ["source_system", "pipeline_run_id"]
+
+
+class IngestionError(RuntimeError):
+    """A source failed to load; ``table`` names its Bronze table, ``written`` those loaded before."""
+
+    def __init__(self, table: str, written: list[tuple[str, int]], cause: Exception):
+        super().__init__(f"{table}: {cause}")
+        self.table, self.written = table, written
+
+
 RUN_LOG_COLUMNS = ["source_system", "pipeline_run_id", "records_written", "status"]
 
 
@@ -51,7 +61,32 @@ def append_bronze(batch: DataFrame, warehouse: Warehouse, source_system: str,
     check_schema(data_schema, table_schema(spark, path, exclude=BRONZE_PARTITIONS))
     append_partitions(stamped, path, BRONZE_PARTITIONS)
     return batch.groupBy(F.col("run_id").alias("pipeline_run_id")).agg(
-        F.count(F.lit(1)).alias("records_written"))
+        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("records_written"))
+
+
+def log_runs(rows: DataFrame, warehouse: Warehouse, ctx: RunContext, error: str | None = None) -> None:
+    """Add ``source_system``, ``pipeline_run_id``, ``landed_at`` and ``records_written`` to the run log."""
+    (rows.select("source_system", "pipeline_run_id", "landed_at",
+                 F.coalesce("records_written", F.lit(0)).cast("bigint").alias("records_written"),
+                 F.lit("SUCCESS" if error is None else "FAILED").alias("status"),
+                 F.lit(error).cast("string").alias("error"),
+                 F.lit(ctx.started_at).cast("timestamp_ntz").alias("logged_at"))
+         .write.mode("append").parquet(warehouse.run_log))
+
+
+def current_control(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """The control table with the marks that the warehouse's last run left behind."""
+    control = landing.source_control
+    newest = newest_version(landing.spark, warehouse.control)
+    if newest is None:
+        return control
+    marks = landing.spark.read.parquet(newest).select(
+        "source_system", ctl.timestamp_as_mark(F.col("last_watermark")).alias("_mark"),
+        F.col("updated_at").alias("_moved"))
+    return (control.join(marks, "source_system", "left")
+                   .withColumn("last_watermark_value", F.coalesce("_mark", "last_watermark_value"))
+                   .withColumn("updated_at", F.coalesce("_moved", "updated_at"))
+                   .drop("_mark", "_moved"))
 
 
 def read_bronze(spark: SparkSession, warehouse: Warehouse, source_system: str,
@@ -98,49 +133,39 @@ def ingest_runs(landing: Landing, warehouse: Warehouse, ctx: RunContext,
 
     ``run_filter`` restricts the runs (a Column over ``run_id``/``landed_at``).
     Returns the run log: one row per active source and run.  A failing
-    source is logged FAILED and stops the run; marks move only for sources
-    whose append succeeded.
+    source is logged FAILED with the reason and ends the run with an
+    ``IngestionError``; marks move only for sources whose append succeeded.
     """
     spark = landing.spark
-    control = landing.source_control
+    control = current_control(landing, warehouse)
     sources = sources if sources is not None else active_sources(control)
     runs = landed_runs(landing)
     if run_filter is not None:
         runs = runs.filter(run_filter)
-    logs, batches = [], {}
+    batches, written, failure = {}, [], None
     for src in sources:
         name = src["source_system"]
         feed = SOURCE_FEEDS.get(name)
         run_rows = runs.select(F.lit(name).alias("source_system"),
                                F.col("run_id").alias("pipeline_run_id"), "landed_at")
+        counts = spark.createDataFrame([], "pipeline_run_id string, records_written bigint")
         try:
-            if feed is None or not landing.has_feed(feed):
-                counts = spark.createDataFrame([], "pipeline_run_id string, records_written bigint")
-            else:
+            if feed is not None and landing.has_feed(feed):
+                check_schema(landing.stored_schema(feed), feed_schema(feed))
                 batch = landing.feed(feed).join(runs.select("run_id"), "run_id", "left_semi")
                 batch = batch.select(*ddl_columns(FEED_SCHEMAS[feed]))
-                counts = append_bronze(batch, warehouse, name, ctx)
+                counts = append_bronze(batch, warehouse, name, ctx).drop("landed_at").checkpoint()
                 batches[name] = batch
-            status = F.lit("SUCCESS")
-        except Exception:
-            counts = spark.createDataFrame([], "pipeline_run_id string, records_written bigint")
-            logs.append(run_rows.join(counts, "pipeline_run_id", "left").select(
-                "source_system", "pipeline_run_id", "landed_at",
-                F.coalesce("records_written", F.lit(0)).cast("bigint").alias("records_written"),
-                F.lit("FAILED").alias("status")))
+        except Exception as exc:
+            log_runs(run_rows.withColumn("records_written", F.lit(0)), warehouse, ctx, str(exc))
+            failure = IngestionError(f"bronze_{name}", written, exc)
             break
-        logs.append(run_rows.join(counts, "pipeline_run_id", "left").select(
-            "source_system", "pipeline_run_id", "landed_at",
-            F.coalesce("records_written", F.lit(0)).cast("bigint").alias("records_written"),
-            status.alias("status")))
-    log = logs[0]
-    for part in logs[1:]:
-        log = log.unionByName(part)
-    log.withColumn("logged_at", F.lit(ctx.started_at).cast("timestamp_ntz")).write.mode(
-        "append").parquet(warehouse.run_log)
-    marks = ctl.advance_watermarks(control, loaded_marks(landing, sources, batches),
-                                   ctx.started_at)
-    write_snapshot(marks, warehouse.control, ctx.load_date)
+        log_runs(run_rows.join(counts, "pipeline_run_id", "left"), warehouse, ctx)
+        written.append((f"bronze_{name}", counts.agg(F.sum("records_written")).first()[0] or 0))
+    marks = ctl.advance_watermarks(control, loaded_marks(landing, sources, batches), ctx.started_at)
+    write_version(marks, warehouse.control)
+    if failure is not None:
+        raise failure
     return spark.read.parquet(warehouse.run_log).filter(
         F.col("logged_at") == F.lit(ctx.started_at).cast("timestamp_ntz"))
 
@@ -160,10 +185,9 @@ def _bronze_append(spark: SparkSession, landing_root: str, source_system: str,
     wh = fresh_warehouse(spark, warehouse, f"bronze-{source_system}")
     feed = SOURCE_FEEDS[source_system]
     ctx = RunContext.for_date(dt.date.today())
+    check_schema(landing.stored_schema(feed), feed_schema(feed))
     counts = append_bronze(landing.feed(feed), wh, source_system, ctx)
-    counts.select(F.lit(source_system).alias("source_system"), "pipeline_run_id",
-                  "records_written", F.lit("SUCCESS").alias("status")).write.mode(
-        "append").parquet(wh.run_log)
+    log_runs(counts.withColumn("source_system", F.lit(source_system)), wh, ctx)
     return read_bronze(spark, wh, source_system, feed)
 
 
@@ -207,7 +231,7 @@ def ingest_restart_after_failure(spark: SparkSession, landing_root: str,
     if len(sources) > 1:
         name = sources[1]["source_system"]
         partial = landing.feed(SOURCE_FEEDS[name]).filter(only_last)
-        partial = partial.filter(F.abs(F.hash(*partial.columns)) % 2 == 0)
+        partial = partial.filter(F.pmod(F.hash(*partial.columns), F.lit(2)) == 0)
         append_bronze(partial, wh, name, ctx)
     ingest_runs(landing, wh, RunContext.for_date(dt.date.today(), ctx.run_id), only_last)
     out = None

@@ -14,7 +14,7 @@ from ledgerline.operators.snapshots import (silver_catalogue_snapshot,
 from ledgerline.plans.common import Builds, first_day, fresh_warehouse, resolve_day
 from ledgerline.plans.dimensions import run_customer_day, run_product_dim
 from ledgerline.plans.gold import run_gold_star_load, write_partition
-from ledgerline.plans.ingest import ingest_runs, read_bronze
+from ledgerline.plans.ingest import IngestionError, ingest_runs, read_bronze
 from ledgerline.plans.silver import run_silver_orders
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.landing import Landing
@@ -77,9 +77,13 @@ def run_nightly(landing: Landing, warehouse: Warehouse, ctx: RunContext,
             return False
 
     def bronze():
-        runs = ingest_runs(landing, warehouse, ctx, landed_day == F.lit(day))
+        try:
+            runs = ingest_runs(landing, warehouse, ctx, landed_day == F.lit(day))
+        except IngestionError as failed:
+            yield from failed.written
+            raise
         totals = runs.groupBy("source_system").agg(F.sum("records_written").alias("n")).collect()
-        return [(f"bronze_{r.source_system}", r.n or 0) for r in totals]
+        yield from ((f"bronze_{r.source_system}", r.n or 0) for r in totals)
 
     bronze_view = _BronzeView(landing, warehouse)
 
@@ -121,7 +125,7 @@ def end_to_end_nightly_run(spark: SparkSession, landing_root: str, load_date=Non
                            warehouse: str | None = None) -> DataFrame:
     """Run one nightly flow for a run day, with every earlier run already in Bronze."""
     landing = Landing(spark, landing_root)
-    day = resolve_day(landing, load_date)
+    day = resolve_day(load_date)
     first = first_day(landing)
     wh = fresh_warehouse(spark, warehouse, "nightly")
     earlier = RunContext.for_date(day - dt.timedelta(days=1))

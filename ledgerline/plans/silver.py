@@ -65,7 +65,7 @@ def read_partition(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
 
 def _run(spark: SparkSession, landing_root: str, load_date, warehouse: str | None, name: str):
     landing = Landing(spark, landing_root)
-    day = resolve_day(landing, load_date)
+    day = resolve_day(load_date)
     wh = fresh_warehouse(spark, warehouse, name)
     ctx = RunContext.for_date(day)
     counts = run_silver_orders(landing.order_feed, catalogue_snapshot(landing.catalogue_snapshots,
@@ -117,7 +117,7 @@ def silver_orders_rerun(spark: SparkSession, landing_root: str,
                           catalogue_snapshot(landing.catalogue_snapshots, day), wh,
                           RunContext.for_date(day))
     partial = spark.read.parquet(wh.silver_orders).filter(
-        (F.col("load_date") == F.lit(second)) & (F.abs(F.hash("order_id")) % 2 == 0))
+        (F.col("load_date") == F.lit(second)) & (F.pmod(F.hash("order_id"), F.lit(2)) == 0))
     replace_partition(partial.checkpoint(), wh.silver_orders, "load_date", second)
     run_silver_orders(landing.order_feed, catalogue_snapshot(landing.catalogue_snapshots, second),
                       wh, RunContext.for_date(second))
@@ -128,7 +128,7 @@ def silver_catalogue_snapshot(spark: SparkSession, landing_root: str, load_date=
                               warehouse: str | None = None) -> DataFrame:
     """Write and return the Silver catalogue partition of one date."""
     landing = Landing(spark, landing_root)
-    day = resolve_day(landing, load_date)
+    day = resolve_day(load_date)
     wh = fresh_warehouse(spark, warehouse, "silver-catalogue")
     replace_partition(catalogue_snapshot(landing.catalogue_snapshots, day), wh.silver_catalogue,
                       "load_date", day)
@@ -141,7 +141,7 @@ def silver_inventory_snapshot(spark: SparkSession, landing_root: str, load_date=
                               warehouse: str | None = None) -> DataFrame:
     """Write and return the Silver inventory partition of one date."""
     landing = Landing(spark, landing_root)
-    day = resolve_day(landing, load_date)
+    day = resolve_day(load_date)
     wh = fresh_warehouse(spark, warehouse, "silver-inventory")
     replace_partition(inventory_snapshot(landing.stock_snapshots, day), wh.silver_inventory,
                       "load_date", day)
@@ -154,12 +154,12 @@ def latest_customer_snapshot(spark: SparkSession, landing_root: str,
                              load_date=None) -> DataFrame:
     """Newest CRM record per customer landed by the load date."""
     landing = Landing(spark, landing_root)
-    day = resolve_day(landing, load_date, "crm_extracts")
+    day = resolve_day(load_date)
     return latest_customers(landing.crm_extracts, day)
 
 
 def count_rejected_customers(spark: SparkSession, landing_root: str, load_date=None) -> int:
     """CRM rows set aside for a NULL customer id, for the run log."""
     landing = Landing(spark, landing_root)
-    day = resolve_day(landing, load_date, "crm_extracts")
+    day = resolve_day(load_date)
     return rejected_crm_rows(landing.crm_extracts, day).count()

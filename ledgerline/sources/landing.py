@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerline.sources.schemas import FEED_SCHEMAS, feed_schema
 
@@ -35,6 +36,10 @@ class Landing:
             raise KeyError(f"unknown feed {feed!r}")
         return scan_landing(self.spark, self.path(feed), feed)
 
+    def stored_schema(self, feed: str) -> StructType:
+        """Columns and types that the landed files themselves have, merged over all files."""
+        return self.spark.read.option("mergeSchema", "true").parquet(self.path(feed)).schema
+
     def has_feed(self, feed: str) -> bool:
         from ledgerline.sources.storage import path_exists
         return feed in FEED_SCHEMAS and path_exists(self.spark, self.path(feed))

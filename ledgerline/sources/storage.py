@@ -11,6 +11,7 @@ code works on local disk, HDFS or an object store.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -163,6 +164,21 @@ def read_snapshot(spark: SparkSession, root: str, snapshot_date: dt.date) -> Dat
     return spark.read.parquet(snapshot_path(root, snapshot_date))
 
 
+def write_version(df: DataFrame, root: str) -> str:
+    """Write a whole small table as a new version next to the earlier ones."""
+    now = dt.datetime.now(dt.timezone.utc)
+    target = f"{root.rstrip('/')}/version={now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+    df.write.parquet(target)
+    return target
+
+
+def newest_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest complete version under ``root``, or None."""
+    versions = [f"{root.rstrip('/')}/{name}" for name in list_children(spark, root)
+                if name.startswith("version=")]
+    return next((path for path in reversed(versions) if is_complete(spark, path)), None)
+
+
 def observed_count(df: DataFrame, name: str):
     """Attach a row counter to ``df``; read it from the returned Observation after an action."""
     from pyspark.sql import Observation
