@@ -37,7 +37,7 @@ def revenue_by_warehouse_region(fact_sales: DataFrame, warehouse_dim: DataFrame,
                           .join(calendar, "date_key", "left"))
     return (enriched.groupBy("year", "quarter", "region", "country")
                     .agg(F.sum("net_revenue").cast("decimal(24,2)").alias("net_revenue"),
-                         F.count_distinct("order_id").alias("orders"),
+                         F.count("order_id").alias("orders"),
                          F.sum("quantity").cast("bigint").alias("units"),
                          F.count_distinct("warehouse_sk").alias("warehouses")))
 
@@ -101,7 +101,7 @@ def rolling_7day_revenue(fact_sales: DataFrame) -> DataFrame:
                                                            "yyyyMMdd"))
                        .groupBy("order_date")
                        .agg(F.sum("net_revenue").alias("day_net_revenue"),
-                            F.count_distinct("order_id").alias("day_orders")))
+                            F.count("order_id").alias("day_orders")))
     day_no = F.unix_date("order_date")
     trailing = Window.orderBy(day_no).rangeBetween(-6, 0)
     return daily.select(
@@ -124,7 +124,7 @@ def revenue_rollup_by_period(fact_sales: DataFrame, product_dim: DataFrame,
     rolled = (enriched.rollup("year", "month", "category")
                       .agg(F.sum("net_revenue").cast("decimal(26,2)").alias("total_net_revenue"),
                            F.sum("quantity").cast("bigint").alias("total_units_sold"),
-                           F.count_distinct("order_id").alias("order_count"),
+                           F.count("order_id").alias("order_count"),
                            level.alias("_level")))
     names = (F.when(F.col("_level") == 0, "year_month_category")
               .when(F.col("_level") == 1, "year_month")

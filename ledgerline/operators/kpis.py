@@ -40,7 +40,7 @@ def kpi_monthly_revenue(fact_sales: DataFrame, product_dim: DataFrame,
     return (enriched.groupBy("year", "month", "category")
                     .agg(F.sum("net_revenue").cast("decimal(16,2)").alias("total_net_revenue"),
                          F.sum("quantity").cast("bigint").alias("total_units_sold"),
-                         F.count_distinct("order_id").alias("order_count")))
+                         F.count("order_id").alias("order_count")))
 
 
 def kpi_customer_clv(fact_sales: DataFrame) -> DataFrame:

@@ -29,13 +29,14 @@ def late_order_events(order_feed: DataFrame) -> DataFrame:
 def duplicate_order_events(order_feed: DataFrame) -> DataFrame:
     """Event ids landed more than once, with copies, runs and exact repeats.
 
-    Exact repeats are rows minus distinct rows (NULL equal to NULL), found
-    by first grouping on every column; both aggregations combine map-side.
+    Rows of one event within one run are copies of each other, so exact
+    repeats are the rows beyond one for each run.
     """
-    distinct_rows = order_feed.groupBy(*order_feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = order_feed.groupBy("event_id", "run_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("landed_at").alias("landed_at"))
     per_event = distinct_rows.groupBy("event_id").agg(
         F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_distinct"),
-        F.count_distinct("run_id").alias("runs"),
+        F.count("run_id").alias("runs"),
         F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
     return (per_event.filter(F.col("copies") > 1)
                      .select("event_id", F.col("copies").cast("bigint"), "runs",

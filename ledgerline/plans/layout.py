@@ -10,11 +10,11 @@ from ledgerline.operators.dimensions import CUSTOMER_DIM_COLUMNS
 from ledgerline.operators.facts import SALES_COLUMNS
 from ledgerline.operators.layout import (DEFAULT_TARGET_BYTES, compact_table, sort_into_files,
                                          zorder)
-from ledgerline.plans.common import builds, fresh_warehouse
+from ledgerline.plans.common import builds, fresh_warehouse, resolve_day
 from ledgerline.plans.gold import run_gold_star_load
 from ledgerline.sources.storage import data_file_stats
 
-ZORDER_FILES = 16
+CLUSTERED_BYTES = 128 << 20
 
 
 def _gold(spark: SparkSession, landing_root: str, load_date, warehouse, name):
@@ -41,23 +41,27 @@ def compact_dimension_files(spark: SparkSession, landing_root: str, load_date=No
 
 
 def zorder_fact_tables(spark: SparkSession, landing_root: str, load_date=None,
-                       files: int = ZORDER_FILES, warehouse: str | None = None) -> DataFrame:
+                       files: int | None = None, warehouse: str | None = None) -> DataFrame:
     """Cluster both facts on (date_key, product_sk) and customers on customer_sk.
 
-    File counts and bytes of each rewritten table are logged to
+    Only the facts of the load date are rewritten, into files of about 128 MB
+    unless ``files`` is given.  File counts and bytes of each table are logged to
     ``<warehouse>/logs/layout``.
     """
     wh = _gold(spark, landing_root, load_date, warehouse, "zorder")
     stats = []
+    day = F.col("load_date") == F.lit(resolve_day(load_date))
+    count = lambda source: files or 1 + data_file_stats(spark, source).bytes // CLUSTERED_BYTES
     for table in ("fact_sales", "fact_inventory"):
         target = f"{wh.root}/clustered/{table}"
-        clustered = zorder(spark.read.parquet(wh.gold(table)), ["date_key", "product_sk"], files,
+        clustered = zorder(spark.read.parquet(wh.gold(table)).filter(day),
+                           ["date_key", "product_sk"], count(wh.gold(table)),
                            day_columns=["date_key"])
         clustered.write.mode("overwrite").parquet(target)
         stats.append((table, target))
     target = f"{wh.root}/clustered/customer_dim_history"
     sort_into_files(spark.read.parquet(wh.gold("customer_dim_history")), ["customer_sk"],
-                    files).write.mode("overwrite").parquet(target)
+                    count(wh.gold("customer_dim_history"))).write.mode("overwrite").parquet(target)
     stats.append(("customer_dim_history", target))
     rows = []
     for table, path in stats:

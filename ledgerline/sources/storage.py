@@ -102,18 +102,14 @@ def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
        .parquet(path))
 
 
-def clustered_for_partitions(df: DataFrame, partition_by: Sequence[str],
-                             partitions: int | None = None) -> DataFrame:
-    """Range-partition rows on the output partition columns plus a row hash.
-
-    Each write task then holds few output partitions, so a partition is
-    written as one or a few files rather than one file per task.  The row
-    hash lets the range bounds split a partition that holds a large share
-    of the rows across several tasks instead of one.
+def clustered_for_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring rows of one output partition together, in write tasks of even size.
+
+    Adaptive execution sizes the tasks from the bytes at hand: small
+    partitions share one, and a partition that holds a large share of the
+    rows is split over several.
     """
-    if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(partitions, *partition_by, F.xxhash64(*df.columns))
+    return df.hint("rebalance", *partition_by)
 
 
 def replace_partition(df: DataFrame, path: str, column: str, value) -> str:
