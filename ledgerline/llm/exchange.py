@@ -113,7 +113,8 @@ def settle(packed: DataFrame, parts: int, kinds: tuple, answer: Callable[..., tu
 
     ``answer(codes, first, second)`` gets the entries of a range, sorted by code.  It returns which
     entries go back to the chunks that sent them, and up to two arrays of values for all entries.
-    ``kinds`` are the types of the values sent.
+    If it returns None for the former, all values go back without the codes, in the order in which
+    the chunk sent them.  ``kinds`` are the types of the values sent.
     """
     def run(key: tuple, table: pa.Table) -> pa.Table:
         part = key[0].as_py()
@@ -123,6 +124,7 @@ def settle(packed: DataFrame, parts: int, kinds: tuple, answer: Callable[..., tu
         order = np.argsort(codes, kind="stable")
         keep, *values = answer(codes[order], *(unpack(table, name, kind)[order] for name, kind in
                                                zip(("first", "second"), kinds)))
+        with_codes, keep = keep is not None, slice(None) if keep is None else keep
         back = np.argsort(order[keep], kind="stable")
         kept = order[keep][back]
         cuts = np.searchsorted(owner[kept], np.arange(len(sent) + 1)).tolist()
@@ -133,7 +135,8 @@ def settle(packed: DataFrame, parts: int, kinds: tuple, answer: Callable[..., tu
         columns += [pa.array([b""] * len(spans), pa.binary())] * (2 - len(values))
         return pa.table([pa.array([part] * len(spans), pa.int32()),
                          pa.array([chunks[row] for row, _, _ in spans], pa.int32()),
-                         pa.array([_written(codes[kept[i:j]], parts) for _, i, j in spans], pa.binary()),
+                         pa.array([_written(codes[kept[i:j]], parts) if with_codes else b""
+                                   for _, i, j in spans], pa.binary()),
                          *columns], schema=_SCHEMA)
     return packed.groupBy("part").applyInArrow(run, PACKED)
 

@@ -134,14 +134,12 @@ def score_texts(documents: DataFrame, learn: Column, prior: float = PRIOR) -> Da
 
     def add_up(codes: np.ndarray, counts: np.ndarray) -> tuple:
         at, run = runs(codes)
-        totals = np.add.reduceat(counts.astype(np.int64), at)[run]
-        return totals > counts, totals
+        return None, np.add.reduceat(counts.astype(np.int64), at)[run]
 
     def score(chunk: int, table: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = Tokens.read(table.column("text"), parts)
-        codes, counts = tokens.counted(table.column("learned").to_numpy())
-        at, elsewhere = lookup(unpack_codes(answers, parts), codes)
-        counts[elsewhere] = unpack(answers, "first", np.int64)[at[elsewhere]]
+        codes = np.unique(np.concatenate((tokens.words, tokens.pairs)))
+        counts = unpack(answers, "first", np.int64)
         seen, root, way = Automaton(codes, counts, total, distinct, prior).read(tokens)
         rows = table.num_rows
         return pa.table({
