@@ -4,6 +4,7 @@ standardise and enrich from the catalogue."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +50,29 @@ def classify_orders(orders: DataFrame) -> DataFrame:
     return orders.withColumn("quarantine_reason", rejection_reason())
 
 
+def repaired_date(column: str = "order_date") -> Column:
+    """An ISO date from text in another usual form, or NULL.
+
+    Accepts yyyy-M-d, yyyy/M/d and d/M/yyyy, with spaces around and a time of day behind a ``T``,
+    which is dropped.  Days that don't exist give NULL.
+    """
+    plain = F.regexp_replace(F.trim(column), r"T([01]\d|2[0-3]):[0-5]\d:[0-5]\d$", "")
+    forms = {r"^\d{4}-\d{1,2}-\d{1,2}$": "yyyy-M-d", r"^\d{4}/\d{1,2}/\d{1,2}$": "yyyy/M/d",
+             r"^\d{1,2}/\d{1,2}/\d{4}$": "d/M/yyyy"}
+    dates = [strict_date(plain, pattern, fmt) for pattern, fmt in forms.items()]
+    return F.date_format(F.coalesce(*dates), "yyyy-MM-dd")
+
+
+def repair_orders(classified: DataFrame) -> DataFrame:
+    """Make events valid that were rejected for the form of their date only, flagged ``repaired``."""
+    fixed = F.when(F.col("quarantine_reason") == INVALID_DATE, repaired_date())
+    return (classified.withColumn("_fixed", fixed)
+            .withColumn("repaired", F.col("_fixed").isNotNull())
+            .withColumn("order_date", F.coalesce("_fixed", "order_date"))
+            .withColumn("quarantine_reason", F.when(~F.col("repaired"), F.col("quarantine_reason")))
+            .drop("_fixed"))
+
+
 def valid_orders(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
 
@@ -106,14 +130,18 @@ def build_silver_orders(order_feed: DataFrame, catalogue_snapshot: DataFrame,
 
 def silver_from_classified(classified: DataFrame, catalogue_snapshot: DataFrame,
                            day: dt.date, rate: Decimal = DEFAULT_RATE,
-                           matched_flag: str | None = None) -> DataFrame:
-    """Silver orders from events already tagged by :func:`classify_orders`."""
+                           matched_flag: str | None = None,
+                           more: Sequence[str] = ()) -> DataFrame:
+    """Silver orders from events already tagged by :func:`classify_orders`.
+
+    ``more`` names further event columns to carry along.
+    """
     latest = latest_order(valid_orders(classified))
     silver = enrich_with_catalogue(standardise_orders(latest, rate), catalogue_snapshot,
                                    matched_flag)
     silver = silver.withColumn("load_date", F.lit(day))
     extra = [matched_flag] if matched_flag else []
-    return silver.select(*SILVER_COLUMNS, *extra)
+    return silver.select(*SILVER_COLUMNS, *extra, *more)
 
 
 def build_quarantine(order_feed: DataFrame, load_date: dt.date | str,

@@ -96,6 +96,20 @@ def conform_to_contract(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame
     return ok, rejects
 
 
+def without_dimension_row(fact: DataFrame,
+                          dimensions: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Split a fact into rows whose keys all have a dimension row, and orphans with a ``reason``.
+
+    ``dimensions`` maps each key to a dimension in which it is unique.
+    """
+    reason = F.lit(None).cast("string")
+    for key, dimension in dimensions.items():
+        fact = fact.join(dimension.select(key, F.lit(True).alias(f"_{key}")), key, "left")
+        reason = F.coalesce(reason, F.when(F.col(f"_{key}").isNull(), F.lit(f"orphan:{key}")))
+    checked = fact.withColumn("reason", reason).drop(*[f"_{key}" for key in dimensions])
+    return checked.where("reason is null").drop("reason"), checked.where("reason is not null")
+
+
 def contract_reject_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rejected rows per table and first broken rule."""
     out = None

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.operators import analytics, kpis, quality
+from ledgerline.operators import analytics, kpis, order_history, quality
 from ledgerline.operators.dimensions import build_dim_date
 from ledgerline.plans.common import builds, resolve_day
 from ledgerline.plans.gold import DATE_RANGE
 from ledgerline.operators.snapshots import silver_catalogue_snapshot
+from ledgerline.operators.punctuality import missed_loads
 from ledgerline.sources.landing import Landing
+from ledgerline.sources.schemas import SOURCE_FEEDS
 
 
 def _calendar(spark: SparkSession) -> DataFrame:
@@ -113,6 +115,32 @@ def data_quality_summary(spark: SparkSession, landing_root: str) -> DataFrame:
                                         landing.warehouse_sites)
 
 
+def order_lifecycle_fact(spark: SparkSession, landing_root: str) -> DataFrame:
+    """When each order was placed, paid, shipped, delivered, cancelled or returned."""
+    return order_history.order_lifecycle(Landing(spark, landing_root).order_feed)
+
+
+def customer_cohort_retention(spark: SparkSession, landing_root: str, load_date=None) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return order_history.cohort_retention(builds(spark, landing_root, load_date).silver_orders())
+
+
+def stock_cover_by_product(spark: SparkSession, landing_root: str, load_date=None,
+                           days: int = 30) -> DataFrame:
+    """How many days the stock of each product lasts at the recent rate of orders."""
+    b = builds(spark, landing_root, load_date)
+    return order_history.stock_cover(b.silver_orders(), b.inventory(), b.day, days)
+
+
+def missed_source_loads(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Scheduled loads of active sources that never arrived."""
+    landing = Landing(spark, landing_root)
+    days = None
+    for source, feed in SOURCE_FEEDS.items():
+        landed = landing.feed(feed).select(F.lit(source).alias("source_system"),
+                                           F.to_date("landed_at").alias("day")).distinct()
+        days = landed if days is None else days.unionByName(landed)
+    return missed_loads(landing.source_control, days)
 
 
 def pii_column_scan(spark: SparkSession, landing_root: str) -> DataFrame:

@@ -111,7 +111,7 @@ def gold_star_load(spark: SparkSession, landing_root: str, load_date=None,
                                  "table_name string, row_count bigint")
 
 
-def _gold_tables(spark: SparkSession, landing_root: str, load_date, warehouse: str | None,
+def gold_tables(spark: SparkSession, landing_root: str, load_date, warehouse: str | None,
                  name: str) -> tuple[Warehouse, dt.date]:
     b = builds(spark, landing_root, load_date)
     wh = fresh_warehouse(spark, warehouse, name)
@@ -170,7 +170,7 @@ def kpi_inventory_turnover(spark: SparkSession, landing_root: str, load_date=Non
                 lambda b: kpis.kpi_inventory_turnover(b.fact_inventory(), b.product_dim()))
 
 
-def _read_gold(spark: SparkSession, wh: Warehouse, day: dt.date) -> dict[str, DataFrame]:
+def read_gold(spark: SparkSession, wh: Warehouse, day: dt.date) -> dict[str, DataFrame]:
     tables = {}
     for name in GOLD_TABLES:
         df = spark.read.parquet(wh.gold(name))
@@ -184,8 +184,8 @@ def _read_gold(spark: SparkSession, wh: Warehouse, day: dt.date) -> dict[str, Da
 def kpi_reconciliation(spark: SparkSession, landing_root: str, load_date=None,
                        warehouse: str | None = None, fail: bool = False) -> DataFrame:
     """Compare KPI totals with the written facts they summarise."""
-    wh, day = _gold_tables(spark, landing_root, load_date, warehouse, "reconcile")
-    t = _read_gold(spark, wh, day)
+    wh, day = gold_tables(spark, landing_root, load_date, warehouse, "reconcile")
+    t = read_gold(spark, wh, day)
     result = kpis.kpi_reconciliation(t["fact_sales"], t["fact_inventory"],
                                      t["kpi_monthly_revenue"], t["kpi_customer_clv"],
                                      t["kpi_inventory_turnover"])
@@ -211,8 +211,8 @@ def publish_fact_sales(spark: SparkSession, landing_root: str, load_date=None,
 
 def gold_contract_rejects(spark: SparkSession, landing_root: str, load_date=None,
                           warehouse: str | None = None) -> DataFrame:
-    wh, day = _gold_tables(spark, landing_root, load_date, warehouse, "contract")
-    return contracts.contract_reject_counts(_read_gold(spark, wh, day))
+    wh, day = gold_tables(spark, landing_root, load_date, warehouse, "contract")
+    return contracts.contract_reject_counts(read_gold(spark, wh, day))
 
 
 def gold_inputs(spark: SparkSession, landing_root: str, load_date=None) -> Builds:

@@ -12,7 +12,7 @@ from ledgerline.context import RunContext
 from ledgerline.functions.dates import landed_on_or_before
 from ledgerline.operators.cleanse import (DEFAULT_RATE, FEED_COLUMNS, INVALID_DATE,
                                           MISSING_FIELD, classify_orders, quarantine_rows,
-                                          silver_from_classified)
+                                          repair_orders, silver_from_classified)
 from ledgerline.operators.snapshots import (latest_customer_snapshot as latest_customers,
                                             rejected_crm_rows, silver_catalogue_snapshot as
                                             catalogue_snapshot, silver_inventory_snapshot as
@@ -20,7 +20,7 @@ from ledgerline.operators.snapshots import (latest_customer_snapshot as latest_c
 from ledgerline.plans.common import fresh_warehouse, resolve_day
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.landing import Landing
-from ledgerline.sources.storage import replace_partition
+from ledgerline.sources.storage import observed_count, replace_partition
 
 STAGES = ["read", MISSING_FIELD, INVALID_DATE, "valid", "deduplicated", "unmatched_catalogue",
           "written"]
@@ -124,6 +124,35 @@ def silver_orders_rerun(spark: SparkSession, landing_root: str,
     return spark.read.parquet(wh.silver_orders).select(*SILVER_SELECT)
 
 
+def repair_quarantined_orders(spark: SparkSession, landing_root: str, load_date=None,
+                              warehouse: str | None = None) -> DataFrame:
+    """Merge orders whose date can be read after all into Silver, and take them out of quarantine.
+
+    Returns the new Silver partition with a flag ``repaired`` on orders that come from the
+    quarantine.  The numbers of repaired and remaining rejects are logged.
+    """
+    landing = Landing(spark, landing_root)
+    day = resolve_day(load_date)
+    wh = fresh_warehouse(spark, warehouse, "silver-repair")
+    ctx = RunContext.for_date(day)
+    events = landed_on_or_before(landing.order_feed.select(*FEED_COLUMNS), day)
+    repaired = Observation("repaired")
+    events = repair_orders(classify_orders(events)).observe(
+        repaired, F.count_if("repaired").alias("repaired"))
+    remaining, left = observed_count(quarantine_rows(events, day, ctx.started_at), "remaining")
+    replace_partition(remaining, wh.quarantine, "load_date", day)
+
+    merged = silver_from_classified(events, catalogue_snapshot(landing.catalogue_snapshots, day), day,
+                                    more=["repaired"])
+    replace_partition(merged, wh.repaired_orders, "load_date", day)
+    merged = read_partition(spark, wh.repaired_orders, day)
+    replace_partition(merged.drop("repaired"), wh.silver_orders, "load_date", day)
+    spark.createDataFrame([(day, repaired.get["repaired"], left.get["rows"], ctx.started_at)],
+                          "load_date date, repaired bigint, remaining bigint, logged_at timestamp_ntz"
+                          ).write.mode("append").parquet(wh.repair_log)
+    return merged.select(*SILVER_SELECT, "repaired")
+
+
 def silver_catalogue_snapshot(spark: SparkSession, landing_root: str, load_date=None,
                               warehouse: str | None = None) -> DataFrame:
     """Write and return the Silver catalogue partition of one date."""

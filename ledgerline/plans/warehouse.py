@@ -33,6 +33,10 @@ class Warehouse:
     def quarantine(self) -> str:
         return f"{self.root}/silver/orders_quarantine"
 
+    @property
+    def repaired_orders(self) -> str:
+        return f"{self.root}/silver/orders_repaired"
+
     @property
     def silver_catalogue(self) -> str:
         return f"{self.root}/silver/catalogue"
@@ -56,10 +60,17 @@ class Warehouse:
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
 
+    def published(self, table: str) -> str:
+        return f"{self.root}/published/{table}"
+
     @property
     def run_log(self) -> str:
         return f"{self.root}/logs/run_log"
 
+    @property
+    def repair_log(self) -> str:
+        return f"{self.root}/logs/repairs"
+
 
 def log_rows(spark: SparkSession, warehouse: Warehouse, rows: list[dict]) -> DataFrame:
     """Append run-log rows (a handful per run) and return them as a DataFrame."""
