@@ -25,10 +25,11 @@ from ledgerline.session import checkpoint_root
 
 SHINGLE = 5
 PERMUTATIONS = 32
-BAND_ROWS, BANDS = 3, 14
-#: Signature values of 64 that documents of a loose group have in common.  At a likeness of 0.85
-#: 54 are expected, and fewer than 40 in about one case of a million.
-ALIKE = 40
+BAND_ROWS = 3
+#: By the least percentage they serve: bands, and signature values of 64 that documents of a loose
+#: group have in common.  At a likeness of just that percentage no band agrees, or fewer values do,
+#: in one to three cases of a million each.
+SEARCHES = {85: (14, 40), 80: (21, 35)}
 #: Larger loose groups are compared block by block.
 BLOCK = 1500
 
@@ -66,34 +67,36 @@ def _per_text(ufunc: np.ufunc, values: np.ndarray, bounds: np.ndarray, empty: np
     return result
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, end in slices(batch.column("text")):
-            part = batch.slice(start, end - start)
-            codes, bounds = shingle_sets(part.column("text"))
-            sizes = np.diff(bounds)
-            empty = sizes == 0
-            values = np.empty((len(sizes), 2 * PERMUTATIONS), np.uint64)
-            for i, factor in enumerate(_FACTORS):
-                permuted = codes * factor
-                values[:, 2 * i] = _per_text(np.minimum, permuted, bounds, empty)
-                values[:, 2 * i + 1] = _per_text(np.maximum, permuted, bounds, empty)
-            values = mix(values)
-            bands = np.zeros((len(sizes), BANDS), np.uint64)
-            for band in range(BANDS):
-                key = np.full(len(sizes), band, np.uint64)
-                for column in range(BAND_ROWS * band, BAND_ROWS * (band + 1)):
-                    key = mix(key + values[:, column])
-                bands[:, band] = key
-            signature = (values >> np.uint64(56)).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), pa.array(sizes.astype(np.int64)),
-                pa.array(_per_text(np.add, mix(codes), bounds, empty).view(np.int64)),
-                pa.array(_per_text(np.bitwise_xor, codes, bounds, empty).view(np.int64)),
-                pa.array([s.tobytes() for s in signature], pa.binary()),
-                pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32),
-                                         bands.reshape(-1).view(np.int64))],
-                ["doc_id", "n_shingles", "set_sum", "set_xor", "signature", "bands"])
+def _describe(n_bands: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch.column("text")):
+                part = batch.slice(start, end - start)
+                codes, bounds = shingle_sets(part.column("text"))
+                sizes = np.diff(bounds)
+                empty = sizes == 0
+                values = np.empty((len(sizes), 2 * PERMUTATIONS), np.uint64)
+                for i, factor in enumerate(_FACTORS):
+                    permuted = codes * factor
+                    values[:, 2 * i] = _per_text(np.minimum, permuted, bounds, empty)
+                    values[:, 2 * i + 1] = _per_text(np.maximum, permuted, bounds, empty)
+                values = mix(values)
+                bands = np.zeros((len(sizes), n_bands), np.uint64)
+                for band in range(n_bands):
+                    key = np.full(len(sizes), band, np.uint64)
+                    for column in range(BAND_ROWS * band, BAND_ROWS * (band + 1)):
+                        key = mix(key + values[:, column])
+                    bands[:, band] = key
+                signature = (values >> np.uint64(56)).astype(np.uint8)
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id"), pa.array(sizes.astype(np.int64)),
+                    pa.array(_per_text(np.add, mix(codes), bounds, empty).view(np.int64)),
+                    pa.array(_per_text(np.bitwise_xor, codes, bounds, empty).view(np.int64)),
+                    pa.array([s.tobytes() for s in signature], pa.binary()),
+                    pa.ListArray.from_arrays(np.arange(0, bands.size + 1, n_bands, dtype=np.int32),
+                                             bands.reshape(-1).view(np.int64))],
+                    ["doc_id", "n_shingles", "set_sum", "set_xor", "signature", "bands"])
+    return run
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -118,26 +121,28 @@ def _links(nodes: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
                                       ["a", "b"])
 
 
-def _loose_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _loose_links(alike: int):
     """Connect documents of one bucket whose signatures are alike."""
-    for table in whole_groups(batches, "bucket"):
-        keys, nodes = table.column("bucket").to_numpy(), table.column("node").to_numpy()
-        signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8)
-        signature = signature.reshape(-1, 2 * PERMUTATIONS)
-        first = np.searchsorted(keys, keys)
-        near = np.count_nonzero(signature == signature[first], axis=1) >= ALIKE
-        linked = near & (first != np.arange(len(keys)))
-        yield _links(nodes[linked], nodes[first[linked]])
-        for start in np.unique(first[~near]):
-            end = int(np.searchsorted(keys, keys[start], "right"))
-            own, group = signature[start:end], np.where(near[start:end], 0, np.arange(end - start))
-            for i in range(1, end - start):
-                if not group.any():
-                    break
-                like = np.count_nonzero(own == own[i], axis=1) >= ALIKE
-                group[np.isin(group, group[like])] = group[like].min()
-            apart = np.flatnonzero(group != np.arange(end - start))
-            yield _links(nodes[start + apart], nodes[start + group[apart]])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "bucket"):
+            keys, nodes = table.column("bucket").to_numpy(), table.column("node").to_numpy()
+            signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8)
+            signature = signature.reshape(-1, 2 * PERMUTATIONS)
+            first = np.searchsorted(keys, keys)
+            near = np.count_nonzero(signature == signature[first], axis=1) >= alike
+            linked = near & (first != np.arange(len(keys)))
+            yield _links(nodes[linked], nodes[first[linked]])
+            for start in np.unique(first[~near]):
+                end = int(np.searchsorted(keys, keys[start], "right"))
+                own, group = signature[start:end], np.where(near[start:end], 0, np.arange(end - start))
+                for i in range(1, end - start):
+                    if not group.any():
+                        break
+                    like = np.count_nonzero(own == own[i], axis=1) >= alike
+                    group[np.isin(group, group[like])] = group[like].min()
+                apart = np.flatnonzero(group != np.arange(end - start))
+                yield _links(nodes[start + apart], nodes[start + group[apart]])
+    return run
 
 
 def _confirmed_links(least_percent: int):
@@ -197,18 +202,19 @@ def near_duplicate_components(documents: DataFrame, least_percent: int = 85) ->
     Documents with equal sets are one node from the start, however many there are.  The likeness
     may not be set below 0.8, for which the bands are laid out.
     """
-    if least_percent < 80:
+    if least_percent < min(SEARCHES):
         raise ValueError("the bands find likenesses of 80 percent and more")
+    n_bands, alike = SEARCHES[max(p for p in SEARCHES if p <= least_percent)]
     checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", "text")
-    described = texts.mapInArrow(_describe, _FEATURES).checkpoint()
+    described = texts.mapInArrow(_describe(n_bands), _FEATURES).checkpoint()
     same_set = ["n_shingles", "set_sum", "set_xor"]
     nodes = (described.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
              .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"),
                   F.first("bands").alias("bands")).checkpoint())
     buckets = nodes.select("node", "signature", F.explode("bands").alias("bucket"))
     loose = connected_components(buckets.repartition("bucket").sortWithinPartitions("bucket")
-                                 .mapInArrow(_loose_links, "a bigint, b bigint"))
+                                 .mapInArrow(_loose_links(alike), "a bigint, b bigint"))
     groups = loose.unionByName(loose.select(F.col("component").alias("node"), "component").distinct())
     blocks = (groups.groupBy("component").count()
               .select("component", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
@@ -223,8 +229,8 @@ def near_duplicate_components(documents: DataFrame, least_percent: int = 85) ->
     named = (nodes.join(linked, "node", "left")
              .select(*[F.col(c).alias(f"_{c}") for c in same_set],
                      F.coalesce("component", "node").alias("component_id")))
-    alike = [F.col(c) == F.col(f"_{c}") for c in same_set]
-    result = described.select("doc_id", *same_set).join(named, alike, "left")
+    equal = [F.col(c) == F.col(f"_{c}") for c in same_set]
+    result = described.select("doc_id", *same_set).join(named, equal, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
