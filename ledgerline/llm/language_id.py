@@ -231,8 +231,13 @@ def language_report(documents: DataFrame) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """Drop documents in no identifiable language: null texts and those without a letter."""
+    """Drop documents in no identifiable language: null texts and those without a letter.
+
+    Where no document has a ``lang`` to learn from, all others stay as well.
+    """
     model = fit_languages(documents, ~held_out(F.col("doc_id")))
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(documents.withColumnsRenamed({"lang_pred": "_kept_pred", "lang_score": "_kept_score"}), model)
-    kept = found.where(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "lang_score")
+    kept = found.where(F.col("lang_score") > 0).drop("lang_pred", "lang_score")
     return kept.withColumnsRenamed({"_kept_pred": "lang_pred", "_kept_score": "lang_score"})

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import language_id
 from tests.llm.helpers import DOCUMENTS, documents
@@ -55,3 +56,11 @@ def test_nothing_to_learn_from(spark):
     assert language_id.language_report(documents(spark, [])).count() == 0
     row = documents(spark, ["text"]).selectExpr("doc_id", "text", "cast(null as string) as lang")
     assert language_id.language_report(row).first().lang_pred == "und"
+
+
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_texts_with_letters_stay_without_known_languages(spark, lang):
+    table = documents(spark, ["some text", None, "", "12 !?", "é"]).withColumn("lang", F.lit(lang).cast("string"))
+    kept = language_id.keep_identified(table)
+    assert kept.columns == table.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 4]
