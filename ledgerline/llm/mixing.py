@@ -78,10 +78,10 @@ def _decide(rows: DataFrame, weight: Column | None, max_epochs: float) -> DataFr
     slices = rows.groupBy("source", "_slice").agg(F.sum("size").alias("_words"))
     sizes = slices.groupBy("source").agg(F.sum("_words").alias("source_size"))
     targets = source_targets(sizes, cycling_weights() if weight is None else weight, max_epochs)
-    epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = (targets.withColumn("_whole", F.floor(epochs + F.lit(1e-12)).cast("long"))
-               .withColumn("_extra", F.greatest(F.lit(0), F.round(
-                   F.col("target") - F.col("_whole") * F.col("source_size")).cast("long")))
+    # Rounded before it is divided, so that what is left over is always less than the source.
+    goal, size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    targets = (targets.withColumn("_extra", goal % size)
+               .withColumn("_whole", ((goal - F.col("_extra")) / size).cast("long"))
                .withColumnRenamed("source", "_source"))
     up_to = (Window.partitionBy("source").orderBy("_slice")
              .rowsBetween(Window.unboundedPreceding, -1))

@@ -80,6 +80,15 @@ def test_mix_meets_water_filling_targets(spark, seed):
     assert all(abs(taken[s] - targets[s]) <= 1 for s in targets)
 
 
+def test_mix_takes_a_source_whose_target_is_just_below_its_size(spark):
+    # Of 299 words the first source should give 99.67, the second 199.33.
+    rows = [(i, "w " * 10, "en", "a", 0) for i in range(10)] + [(10, "w " * 199, "en", "b", 0)]
+    table = spark.createDataFrame(rows, DOCUMENTS)
+    assert {r.doc_id: r.taken for r in mixing.mix_report(table).collect()} == {
+        i: 10 if i < 10 else 199 for i in range(11)}
+    assert mixing.materialise_mix(table).count() == 11
+
+
 def test_mix_keeps_columns_and_handles_empty_tables(spark):
     table = documents(spark, ODD_TEXTS).withColumn("size", F.lit("mine"))
     mixed = mixing.materialise_mix(table)
