@@ -239,10 +239,17 @@ def near_duplicate_components(documents: DataFrame, least_percent: int = 85) ->
 def drop_near_duplicates(documents: DataFrame, least_percent: int = 85) -> DataFrame:
     """Keep the document with the smallest id of each component, with all its columns.
 
-    Of rows with equal ids one stays.  Rows without an id all stay.
+    Rows with equal ids but different texts are different documents, and each stays or goes by its
+    own text.  Of rows with equal ids and texts one stays.  Rows without an id all stay.
     """
-    gone = (near_duplicate_components(documents, least_percent).where(~F.col("kept"))
-            .select(F.col("doc_id").alias("_gone")).distinct())
-    with_id = documents.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return (with_id.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
-            .unionByName(documents.where("doc_id is null")))
+    row = F.xxhash64("doc_id", F.col("text").isNull(), "text")
+    with_id = documents.where("doc_id is not null").withColumn("_row", row)
+    copies = (near_duplicate_components(with_id.select(F.col("_row").alias("doc_id"), "text"), least_percent)
+              .where(~F.col("kept")).select(F.col("doc_id").alias("_member"), "component_id").distinct())
+    members = copies.unionByName(copies.select(F.col("component_id").alias("_member"), "component_id").distinct())
+    members = (with_id.select("doc_id", "_row").join(members, F.col("_row") == F.col("_member"))
+               .select("doc_id", "_member", "component_id").checkpoint())
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_member"))["_member"].alias("_first"))
+    gone = members.select("_member").distinct().join(first, F.col("_member") == F.col("_first"), "left_anti")
+    return (with_id.dropDuplicates(["_row"]).join(gone, F.col("_row") == F.col("_member"), "left_anti")
+            .drop("_row").unionByName(documents.where("doc_id is null")))
