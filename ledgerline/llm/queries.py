@@ -1,11 +1,14 @@
-"""Corpus jobs over a folder that holds ``documents``, ``benchmark``, ``labels`` and ``pages``."""
+"""Corpus jobs over a folder that holds ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import (decontamination, fingerprints, language_id, language_model, mixing,
-                            near_duplicates, repeats, sharding, toxicity, warc)
+from ledgerline.llm import (centroid_clusters, collocations, decontamination, fingerprints, language_id,
+                            language_model, mixing, near_duplicates, piece_encoding, repeats, sharding,
+                            toxicity, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +64,20 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document."""
     return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """SentencePiece ids of all documents; ``model`` defaults to the 32k model in ``TOKENIZER_DIR``."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(model, "rb") as file:
+        return piece_encoding.encoding_report(_table(spark, folder, "documents"), file.read())
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding."""
+    return centroid_clusters.cluster_report(_table(spark, folder, "embeddings"))
