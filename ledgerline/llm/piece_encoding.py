@@ -12,7 +12,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -34,7 +36,13 @@ class PieceEncoder:
     def __init__(self, model: bytes, most_words: int = 1 << 19):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.most_words = most_words
-        self.table: dict[str, list[int]] = {}
+        self._clear()
+
+    def _clear(self) -> None:
+        # The library puts a marker in front itself, but gives nothing for an empty text.
+        self.row = {MARKER: 0}
+        self.ids = np.array([self.processor.piece_to_id(MARKER)], np.int32)
+        self.edges = np.array([0, 1])
 
     @cached_property
     def by_word(self) -> bool:
@@ -44,21 +52,27 @@ class PieceEncoder:
         return (not any(MARKER in piece.lstrip(MARKER) for piece in pieces)
                 and self.processor.normalize(probe) == MARKER + probe.replace(" ", MARKER))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> pa.Array:
         """Ids of every text, as the library itself gives them for the whole text."""
         if not self.by_word:
-            return self.processor.encode(texts, num_threads=1)
+            return pa.array(self.processor.encode(texts, num_threads=1), _IDS)
         marked = [_MARKED_WORD.findall(MARKER + text.replace(" ", MARKER)) if text else [] for text in texts]
-        if len(self.table) > self.most_words:
-            self.table.clear()
-        self._segment(set().union(*marked) - self.table.keys())
-        return [[i for word in words for i in self.table[word]] for words in marked]
-
-    def _segment(self, words: set[str]) -> None:
-        # The library puts a marker in front itself, but gives nothing for an empty text.
-        self.table[MARKER] = [self.processor.piece_to_id(MARKER)]
-        words = list(words - {MARKER})
-        self.table.update(zip(words, self.processor.encode([word[1:] for word in words], num_threads=1)))
+        words = list(chain.from_iterable(marked))
+        if len(self.row) > self.most_words:
+            self._clear()
+        self._segment(list(set(words) - self.row.keys()))
+        rows = np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
+        lengths = self.edges[rows + 1] - self.edges[rows]
+        ends = np.append(0, np.cumsum(lengths))
+        places = np.arange(ends[-1]) + np.repeat(self.edges[rows] - ends[:-1], lengths)
+        of_text = ends[np.cumsum([0, *map(len, marked)])]
+        return pa.ListArray.from_arrays(pa.array(of_text, pa.int32()), pa.array(self.ids[places]))
+
+    def _segment(self, words: list[str]) -> None:
+        found = self.processor.encode([word[1:] for word in words], num_threads=1)
+        self.row.update(zip(words, range(len(self.row), len(self.row) + len(words))))
+        self.edges = np.append(self.edges, self.edges[-1] + np.cumsum([*map(len, found)], dtype=np.int64))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32))
 
 
 def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
@@ -73,7 +87,7 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
             for i, j in slices(batch.column("text")):
                 part = batch.slice(i, j - i)
                 ids = encoder.encode([text or "" for text in part.column("text").to_pylist()])
-                yield pa.record_batch([part.column("doc_id"), pa.array(ids, _IDS)], ["doc_id", "ids"])
+                yield pa.record_batch([part.column("doc_id"), ids], ["doc_id", "ids"])
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
@@ -83,8 +97,8 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            texts = [None if ids is None else processor.decode(ids) if ids else ""
-                     for ids in batch.column("ids").to_pylist()]
+            texts = [None if ids is None else processor.decode(ids.values.to_numpy().tolist()) if len(ids) else ""
+                     for ids in batch.column("ids")]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
     kept = encoded.drop("decoded")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)

@@ -57,4 +57,4 @@ def test_ids_of_repeated_rows_and_empty_tables(spark, model, library):
 @given(st.lists(st.text(alphabet=st.one_of(st.sampled_from(" ▁ab\n"), st.characters(codec="utf-8"))), max_size=5))
 def test_any_text(encoder, texts):
     assert encoder.by_word
-    assert encoder.encode(texts) == encoder.processor.encode(texts)
+    assert encoder.encode(texts).to_pylist() == encoder.processor.encode(texts)
