@@ -136,7 +136,14 @@ def silver_from_classified(classified: DataFrame, catalogue_snapshot: DataFrame,
 
     ``more`` names further event columns to carry along.
     """
-    latest = latest_order(valid_orders(classified))
+    return silver_from_latest(latest_order(valid_orders(classified)), catalogue_snapshot, day, rate,
+                              matched_flag, more)
+
+
+def silver_from_latest(latest: DataFrame, catalogue_snapshot: DataFrame, day: dt.date,
+                       rate: Decimal = DEFAULT_RATE, matched_flag: str | None = None,
+                       more: Sequence[str] = ()) -> DataFrame:
+    """Silver orders from the newest valid event of every order."""
     silver = enrich_with_catalogue(standardise_orders(latest, rate), catalogue_snapshot,
                                    matched_flag)
     silver = silver.withColumn("load_date", F.lit(day))

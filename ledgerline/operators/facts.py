@@ -34,14 +34,17 @@ def lookup_keys(fact: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> Data
 
 
 def add_revenue(df: DataFrame, rate: Decimal = DEFAULT_RATE) -> DataFrame:
-    """Exact decimal revenue, rounded half up to cents once at the end."""
+    """Exact decimal revenue, rounded half up to cents once at the end.
+
+    An amount too large for its column is NULL; the published contract then rejects that row alone.
+    """
     rate_lit = F.lit(Decimal(str(rate)))
     gross = F.col("quantity") * F.col("unit_price") * rate_lit
     net = gross * (F.lit(Decimal("1")) - F.col("discount"))
     return (df.withColumn("unit_price_usd",
-                          F.round(F.col("unit_price") * rate_lit, 2).cast("decimal(10,2)"))
-              .withColumn("gross_revenue", F.round(gross, 2).cast("decimal(14,2)"))
-              .withColumn("net_revenue", F.round(net, 2).cast("decimal(14,2)")))
+                          F.round(F.col("unit_price") * rate_lit, 2).try_cast("decimal(10,2)"))
+              .withColumn("gross_revenue", F.round(gross, 2).try_cast("decimal(14,2)"))
+              .withColumn("net_revenue", F.round(net, 2).try_cast("decimal(14,2)")))
 
 
 def build_fact_sales(silver_orders: DataFrame, customer_dim: DataFrame, product_dim: DataFrame,
@@ -101,8 +104,3 @@ def build_fact_inventory(silver_inventory: DataFrame, product_dim: DataFrame,
                              F.col("stock_on_hand") - F.col("reorder_threshold"))
                  .withColumn("load_date", F.lit(day))
                  .select(*INVENTORY_COLUMNS))
-
-
-def slice_load_date(df: DataFrame, load_date: dt.date | str) -> DataFrame:
-    """One load of a table partitioned by ``load_date`` (pruned to that folder)."""
-    return df.filter(F.col("load_date") == F.lit(as_date(load_date)))

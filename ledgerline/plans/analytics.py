@@ -12,7 +12,6 @@ from ledgerline.plans.gold import DATE_RANGE
 from ledgerline.operators.snapshots import silver_catalogue_snapshot
 from ledgerline.operators.punctuality import missed_loads
 from ledgerline.sources.landing import Landing
-from ledgerline.sources.schemas import SOURCE_FEEDS
 
 
 def _calendar(spark: SparkSession) -> DataFrame:
@@ -136,8 +135,11 @@ def missed_source_loads(spark: SparkSession, landing_root: str) -> DataFrame:
     """Scheduled loads of active sources that never arrived."""
     landing = Landing(spark, landing_root)
     days = None
-    for source, feed in SOURCE_FEEDS.items():
-        landed = landing.feed(feed).select(F.lit(source).alias("source_system"),
+    for source in landing.source_control.collect():
+        feed = landing.feed_of(source.asDict())
+        if feed is None:
+            continue
+        landed = landing.feed(feed).select(F.lit(source.source_system).alias("source_system"),
                                            F.to_date("landed_at").alias("day")).distinct()
         days = landed if days is None else days.unionByName(landed)
     return missed_loads(landing.source_control, days)

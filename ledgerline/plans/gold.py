@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.context import RunContext
 from ledgerline.operators import contracts, kpis
+from ledgerline.operators.backfill import inventory_for_range, sales_for_range
 from ledgerline.operators.dimensions import (CUSTOMER_DIM_COLUMNS, PRODUCT_DIM_COLUMNS,
                                              build_dim_date)
 from ledgerline.operators.facts import (INVENTORY_COLUMNS, SALES_COLUMNS, build_fact_inventory,
                                         build_fact_sales, build_fact_sales_point_in_time)
-from ledgerline.plans.common import (Builds, builds, fresh_warehouse, resolve_day,
-                                     stored_warehouses)
+from ledgerline.plans.common import Builds, builds, fresh_warehouse, stored_warehouses
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.landing import Landing
-from ledgerline.sources.storage import overwrite_table, replace_partition
+from ledgerline.sources.storage import (append_partitions, observed, observed_count, overwrite_table,
+                                        path_exists, replace_partition)
 
 GOLD_TABLES = ["date_dim", "customer_dim_history", "product_dim_upsert", "warehouse_dim",
                "fact_sales", "fact_inventory", "kpi_monthly_revenue", "kpi_customer_clv",
@@ -25,80 +27,72 @@ GOLD_TABLES = ["date_dim", "customer_dim_history", "product_dim_upsert", "wareho
 DATE_RANGE = (dt.date(2020, 1, 1), dt.date(2030, 12, 31))
 
 
-def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def write_whole(df: DataFrame, path: str, name: str) -> int:
     """Replace a whole table and return the rows written (counted during the write)."""
-    df, obs = counted(df, name)
+    df, rows = observed_count(df, name)
     overwrite_table(df, path)
-    return int(obs.get["rows"])
+    return observed(rows).get("rows", 0)
 
 
 def write_partition(df: DataFrame, path: str, day: dt.date, name: str) -> int:
     """Replace one ``load_date`` partition and return the rows written."""
-    df, obs = counted(df, name)
+    df, rows = observed_count(df, name)
     replace_partition(df, path, "load_date", day)
-    return int(obs.get["rows"])
+    return observed(rows).get("rows", 0)
 
 
 def read_fact(spark: SparkSession, path: str, day: dt.date, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).filter(F.col("load_date") == F.lit(day)).select(*columns)
 
 
-def run_kpis(spark: SparkSession, warehouse: Warehouse, day: dt.date) -> dict[str, int]:
-    """KPI tables from the facts as written (not from their plans), each replaced whole."""
-    sales = read_fact(spark, warehouse.gold("fact_sales"), day, SALES_COLUMNS)
-    inventory = read_fact(spark, warehouse.gold("fact_inventory"), day, INVENTORY_COLUMNS)
-    product = spark.read.parquet(warehouse.gold("product_dim_upsert"))
-    calendar = spark.read.parquet(warehouse.gold("date_dim"))
-    return {
-        "kpi_monthly_revenue": write_whole(kpis.kpi_monthly_revenue(sales, product, calendar),
-                                           warehouse.gold("kpi_monthly_revenue"), "kpi_monthly"),
-        "kpi_customer_clv": write_whole(kpis.kpi_customer_clv(sales),
-                                        warehouse.gold("kpi_customer_clv"), "kpi_clv"),
-        "kpi_inventory_turnover": write_whole(kpis.kpi_inventory_turnover(inventory, product),
-                                              warehouse.gold("kpi_inventory_turnover"),
-                                              "kpi_turnover"),
-    }
+def gold_steps(b: Builds, warehouse: Warehouse, ctx: RunContext,
+               customer_dim: DataFrame | None = None,
+               product_dim: DataFrame | None = None) -> dict[str, Callable[[], int]]:
+    """The writes of the nine Gold tables for ``ctx.load_date``, in order; each returns its rows.
 
+    Dimensions are written first and read back, so the facts join the published rows and the type 2
+    history is computed once.  KPI tables come from the facts as written, and are replaced whole.
+    """
+    spark, day = b.landing.spark, ctx.load_date
 
-def run_gold_star_load(b: Builds, warehouse: Warehouse, ctx: RunContext,
-                       customer_dim: DataFrame | None = None,
-                       product_dim: DataFrame | None = None) -> dict[str, int]:
-    """Write the nine Gold tables for ``ctx.load_date`` and return rows written per table.
+    def stored(table: str) -> DataFrame:
+        return spark.read.parquet(warehouse.gold(table))
 
-    Dimensions are written first and read back, so the facts join the
-    published rows and the type 2 history is computed once.
-    """
-    spark = b.landing.spark
-    day = ctx.load_date
-    b.known_warehouses = stored_warehouses(spark, warehouse)
-    counts = {
-        "date_dim": write_whole(build_dim_date(spark, *DATE_RANGE), warehouse.gold("date_dim"),
-                                "date_dim"),
-        "customer_dim_history": write_whole(
-            (customer_dim if customer_dim is not None else b.customer_dim())
-            .select(*CUSTOMER_DIM_COLUMNS), warehouse.gold("customer_dim_history"), "customers"),
-        "product_dim_upsert": write_whole(
-            (product_dim if product_dim is not None else b.product_dim())
-            .select(*PRODUCT_DIM_COLUMNS), warehouse.gold("product_dim_upsert"), "products"),
-        "warehouse_dim": write_whole(b.warehouse_dim(), warehouse.gold("warehouse_dim"),
-                                     "warehouses"),
+    def whole(table: str, build: Callable[[], DataFrame]) -> Callable[[], int]:
+        return lambda: write_whole(build(), warehouse.gold(table), table)
+
+    def partition(table: str, build: Callable[[], DataFrame]) -> Callable[[], int]:
+        return lambda: write_partition(build(), warehouse.gold(table), day, table)
+
+    def warehouses() -> DataFrame:
+        b.known_warehouses = stored_warehouses(spark, warehouse)
+        return b.warehouse_dim()
+
+    sales = lambda: read_fact(spark, warehouse.gold("fact_sales"), day, SALES_COLUMNS)
+    inventory = lambda: read_fact(spark, warehouse.gold("fact_inventory"), day, INVENTORY_COLUMNS)
+    return {
+        "date_dim": whole("date_dim", lambda: build_dim_date(spark, *DATE_RANGE)),
+        "customer_dim_history": whole("customer_dim_history", lambda: (
+            b.customer_dim() if customer_dim is None else customer_dim).select(*CUSTOMER_DIM_COLUMNS)),
+        "product_dim_upsert": whole("product_dim_upsert", lambda: (
+            b.product_dim() if product_dim is None else product_dim).select(*PRODUCT_DIM_COLUMNS)),
+        "warehouse_dim": whole("warehouse_dim", warehouses),
+        "fact_sales": partition("fact_sales", lambda: build_fact_sales(
+            b.silver_orders(), stored("customer_dim_history"), stored("product_dim_upsert"),
+            stored("warehouse_dim"), day)),
+        "fact_inventory": partition("fact_inventory", lambda: build_fact_inventory(
+            b.inventory(), stored("product_dim_upsert"), stored("warehouse_dim"), day)),
+        "kpi_monthly_revenue": whole("kpi_monthly_revenue", lambda: kpis.kpi_monthly_revenue(
+            sales(), stored("product_dim_upsert"), stored("date_dim"))),
+        "kpi_customer_clv": whole("kpi_customer_clv", lambda: kpis.kpi_customer_clv(sales())),
+        "kpi_inventory_turnover": whole("kpi_inventory_turnover", lambda: kpis.kpi_inventory_turnover(
+            inventory(), stored("product_dim_upsert"))),
     }
-    customers = spark.read.parquet(warehouse.gold("customer_dim_history"))
-    products = spark.read.parquet(warehouse.gold("product_dim_upsert"))
-    warehouses = spark.read.parquet(warehouse.gold("warehouse_dim"))
-    counts["fact_sales"] = write_partition(
-        build_fact_sales(b.silver_orders(), customers, products, warehouses, day),
-        warehouse.gold("fact_sales"), day, "fact_sales")
-    counts["fact_inventory"] = write_partition(
-        build_fact_inventory(b.inventory(), products, warehouses, day),
-        warehouse.gold("fact_inventory"), day, "fact_inventory")
-    counts.update(run_kpis(spark, warehouse, day))
-    return counts
+
+
+def run_gold_star_load(b: Builds, warehouse: Warehouse, ctx: RunContext) -> dict[str, int]:
+    """Write the nine Gold tables for ``ctx.load_date`` and return rows written per table."""
+    return {table: write() for table, write in gold_steps(b, warehouse, ctx).items()}
 
 
 def gold_star_load(spark: SparkSession, landing_root: str, load_date=None,
@@ -182,18 +176,23 @@ def read_gold(spark: SparkSession, wh: Warehouse, day: dt.date) -> dict[str, Dat
 
 
 def kpi_reconciliation(spark: SparkSession, landing_root: str, load_date=None,
-                       warehouse: str | None = None, fail: bool = False) -> DataFrame:
-    """Compare KPI totals with the written facts they summarise."""
+                       warehouse: str | None = None) -> DataFrame:
+    """Compare KPI totals with the written facts they summarise; a false check fails the run."""
     wh, day = gold_tables(spark, landing_root, load_date, warehouse, "reconcile")
     t = read_gold(spark, wh, day)
     result = kpis.kpi_reconciliation(t["fact_sales"], t["fact_inventory"],
                                      t["kpi_monthly_revenue"], t["kpi_customer_clv"],
                                      t["kpi_inventory_turnover"])
-    if fail:
-        broken = [r.check_name for r in result.filter(~F.col("ok")).collect()]
-        if broken:
-            raise AssertionError(f"KPI checks failed: {broken}")
-    return result
+    return passed_checks(result)
+
+
+def passed_checks(result: DataFrame) -> DataFrame:
+    """The few rows of ``result``, computed once; an error names the checks that aren't ok."""
+    rows = result.collect()
+    broken = [r.check_name for r in rows if not r.ok]
+    if broken:
+        raise AssertionError(f"KPI checks failed: {broken}")
+    return result.sparkSession.createDataFrame(rows, result.schema)
 
 
 def publish_fact_sales(spark: SparkSession, landing_root: str, load_date=None,
@@ -215,9 +214,25 @@ def gold_contract_rejects(spark: SparkSession, landing_root: str, load_date=None
     return contracts.contract_reject_counts(read_gold(spark, wh, day))
 
 
-def gold_inputs(spark: SparkSession, landing_root: str, load_date=None) -> Builds:
-    landing = Landing(spark, landing_root)
-    return Builds(landing, resolve_day(load_date))
+def daily_totals(spark: SparkSession, warehouse: Warehouse, days: list[dt.date]) -> DataFrame:
+    """Rows and totals of both stored facts, one row for each of ``days``."""
+    totals = spark.createDataFrame([(day,) for day in days], "load_date date")
+    for table, rows, value in (
+            ("fact_sales", "sales_rows", F.sum("net_revenue").cast("decimal(24,2)").alias("net_revenue_total")),
+            ("fact_inventory", "inventory_rows", F.sum("units_dispatched").cast("bigint").alias("units_dispatched_total"))):
+        fact = spark.read.parquet(warehouse.gold(table)).filter(F.col("load_date").isin(days))
+        totals = totals.join(fact.groupBy("load_date").agg(F.count(F.lit(1)).alias(rows), value), "load_date", "left")
+    return totals.select("load_date", F.coalesce("sales_rows", F.lit(0)).alias("sales_rows"), "net_revenue_total",
+                         F.coalesce("inventory_rows", F.lit(0)).alias("inventory_rows"), "units_dispatched_total")
+
+
+def replace_days(fact: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Replace the partitions of ``days``, also those for which the fact has no rows any more."""
+    written = Observation()
+    append_partitions(fact.observe(written, F.collect_set("load_date").alias("days")), path, ["load_date"])
+    for day in set(days) - set(observed(written).get("days", [])):
+        if path_exists(fact.sparkSession, f"{path}/load_date={day}"):
+            replace_partition(fact.limit(0), path, "load_date", day)
 
 
 def backfill_daily_facts(spark: SparkSession, landing_root: str, start: str = "2024-01-01",
@@ -227,27 +242,14 @@ def backfill_daily_facts(spark: SparkSession, landing_root: str, start: str = "2
     All partitions come from one set-based computation and one write per
     fact; the write replaces exactly the dates of the range.
     """
-    from ledgerline.operators.backfill import inventory_for_range, sales_for_range
-    from ledgerline.sources.storage import append_partitions
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     landing = Landing(spark, landing_root)
     b = Builds(landing, last)
     wh = fresh_warehouse(spark, warehouse, "backfill")
     customers, products, warehouses = b.customer_dim(), b.product_dim(), b.warehouse_dim()
-    append_partitions(sales_for_range(landing.order_feed, landing.catalogue_snapshots, customers,
-                                      products, warehouses, first, last),
-                      wh.gold("fact_sales"), ["load_date"])
-    append_partitions(inventory_for_range(landing.stock_snapshots, landing.catalogue_snapshots,
-                                          products, warehouses, first, last),
-                      wh.gold("fact_inventory"), ["load_date"])
-    sales = spark.read.parquet(wh.gold("fact_sales")).groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("sales_rows"),
-        F.sum("net_revenue").cast("decimal(24,2)").alias("net_revenue_total"))
-    stock = spark.read.parquet(wh.gold("fact_inventory")).groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("inventory_rows"),
-        F.sum("units_dispatched").cast("bigint").alias("units_dispatched_total"))
-    return (sales.join(stock, "load_date", "full")
-                 .select("load_date", F.coalesce("sales_rows", F.lit(0)).alias("sales_rows"),
-                         "net_revenue_total",
-                         F.coalesce("inventory_rows", F.lit(0)).alias("inventory_rows"),
-                         "units_dispatched_total"))
+    replace_days(sales_for_range(landing.order_feed, landing.catalogue_snapshots, customers,
+                                 products, warehouses, first, last), wh.gold("fact_sales"), days)
+    replace_days(inventory_for_range(landing.stock_snapshots, landing.catalogue_snapshots,
+                                     products, warehouses, first, last), wh.gold("fact_inventory"), days)
+    return daily_totals(spark, wh, days)

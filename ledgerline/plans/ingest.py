@@ -9,86 +9,111 @@ many runs are loaded in one distributed write instead of one job per run.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.context import RunContext
 from ledgerline.operators import control as ctl
 from ledgerline.plans.common import fresh_warehouse
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.sources.api_pages import PAGE_ROW_COLUMNS, parse_order_pages
-from ledgerline.sources.drop_files import parse_drop_lines
+from ledgerline.sources.api_pages import parse_order_pages
 from ledgerline.sources.landing import Landing
-from ledgerline.sources.schemas import FEED_SCHEMAS, SOURCE_FEEDS, ddl_columns, feed_schema
-from ledgerline.sources.storage import (append_partitions, check_schema, overwrite_table,
-                                        newest_version, table_schema, write_version)
+from ledgerline.sources.schemas import FEED_SCHEMAS, ddl_columns, feed_schema
+from ledgerline.sources.storage import (append_partitions, check_schema, newest_version, observed,
+                                        path_exists, table_schema, write_version)
 
 AUDIT_COLUMNS = ["source_system", "pipeline_run_id", "ingestion_timestamp"]
 BRONZE_PARTITIONS = ["source_system", "pipeline_run_id"]
+LOADED_MARKS = "source_system string, loaded_max timestamp_ntz"
+RUN_LOG_COLUMNS = ["source_system", "pipeline_run_id", "records_written", "status"]
+RUN_LOG_SCHEMA = ("source_system string, pipeline_run_id string, landed_at timestamp_ntz, "
+                  "records_written bigint, status string, error string, logged_at timestamp_ntz")
 
 
-class IngestionError(RuntimeError):
-    """A source failed to load; ``table`` names its Bronze table, ``written`` those loaded before."""
+@dataclass
+class Loaded:
+    """What became of one source: rows per run, the largest watermark value, or why it failed."""
 
-    def __init__(self, table: str, written: list[tuple[str, int]], cause: Exception):
-        super().__init__(f"{table}: {cause}")
-        self.table, self.written = table, written
+    source_system: str
+    rows: dict[str, int] = field(default_factory=dict)
+    mark: dt.datetime | None = None
+    error: str | None = None
 
 
-RUN_LOG_COLUMNS = ["source_system", "pipeline_run_id", "records_written", "status"]
+class IngestionError(RuntimeError):
+    """Some sources failed to load; ``loads`` says what became of every source."""
+
+    def __init__(self, loads: list[Loaded]):
+        super().__init__("; ".join(f"{x.source_system}: {x.error}" for x in loads if x.error))
+        self.loads = loads
 
 
-def add_audit_columns(batch: DataFrame, source_system: str, ctx: RunContext) -> DataFrame:
-    """Stamp source, run id and one ingestion time per run (never before its landing)."""
+def add_audit_columns(batch: DataFrame, source_system: str, ctx: RunContext, run: Column | None = None) -> DataFrame:
+    """Stamp source, run id and one ingestion time per run (never before its landing).
+
+    ``run`` is the run's id where it isn't the ``run_id`` of the rows.
+    """
     stamped = F.greatest(F.lit(ctx.started_at).cast("timestamp_ntz"), F.col("landed_at"))
     return batch.withColumns({"source_system": F.lit(source_system),
-                              "pipeline_run_id": F.col("run_id"),
+                              "pipeline_run_id": F.col("run_id") if run is None else run,
                               "ingestion_timestamp": stamped})
 
 
-def append_bronze(batch: DataFrame, warehouse: Warehouse, source_system: str,
-                  ctx: RunContext) -> DataFrame:
-    """Append one or more runs of a source to its Bronze table.
+def append_bronze(batch: DataFrame, warehouse: Warehouse, source_system: str, ctx: RunContext,
+                  run: Column | None = None) -> None:
+    """Append one or more runs of a source to its Bronze table; the first batch creates the table.
 
     The batch must match the table's columns and types exactly; drift is
-    refused before anything is written.  Returns the per-run row counts.
+    refused before anything is written.
     """
-    spark = batch.sparkSession
     path = warehouse.bronze(source_system)
-    stamped = add_audit_columns(batch, source_system, ctx)
-    data_schema = stamped.drop(*BRONZE_PARTITIONS).schema
-    check_schema(data_schema, table_schema(spark, path, exclude=BRONZE_PARTITIONS))
+    stamped = add_audit_columns(batch, source_system, ctx, run)
+    check_schema(stamped.drop(*BRONZE_PARTITIONS).schema,
+                 table_schema(batch.sparkSession, path, exclude=BRONZE_PARTITIONS))
     append_partitions(stamped, path, BRONZE_PARTITIONS)
-    return batch.groupBy(F.col("run_id").alias("pipeline_run_id")).agg(
-        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("records_written"))
-
 
-def log_runs(rows: DataFrame, warehouse: Warehouse, ctx: RunContext, error: str | None = None) -> None:
-    """Add ``source_system``, ``pipeline_run_id``, ``landed_at`` and ``records_written`` to the run log."""
-    (rows.select("source_system", "pipeline_run_id", "landed_at",
-                 F.coalesce("records_written", F.lit(0)).cast("bigint").alias("records_written"),
-                 F.lit("SUCCESS" if error is None else "FAILED").alias("status"),
-                 F.lit(error).cast("string").alias("error"),
-                 F.lit(ctx.started_at).cast("timestamp_ntz").alias("logged_at"))
-         .write.mode("append").parquet(warehouse.run_log))
 
+def bronze_row_counts(spark: SparkSession, warehouse: Warehouse, source_system: str,
+                      runs: list[str] | None = None) -> dict[str, int]:
+    """Rows of each run in a Bronze table.
 
-def current_control(landing: Landing, warehouse: Warehouse) -> DataFrame:
-    """The control table with the marks that the warehouse's last run left behind."""
-    control = landing.source_control
-    newest = newest_version(landing.spark, warehouse.control)
-    if newest is None:
-        return control
-    marks = landing.spark.read.parquet(newest).select(
-        "source_system", ctl.timestamp_as_mark(F.col("last_watermark")).alias("_mark"),
-        F.col("updated_at").alias("_moved"))
+    Runs are partitions and no column is read, so the numbers come from the file footers.
+    """
+    if not path_exists(spark, warehouse.bronze(source_system)):
+        return {}
+    table = spark.read.parquet(warehouse.bronze(source_system))
+    if runs is not None:
+        table = table.filter(F.col("pipeline_run_id").isin(runs))
+    return {r.pipeline_run_id: r["count"] for r in table.groupBy("pipeline_run_id").count().collect()}
+
+
+def log_runs(spark: SparkSession, warehouse: Warehouse, ctx: RunContext, runs: dict[str, dt.datetime],
+             loads: list[Loaded]) -> None:
+    """Add one row per source and run to the run log; a failed source wrote nothing."""
+    rows = [(x.source_system, run, landed_at, x.rows.get(run, 0), "FAILED" if x.error else "SUCCESS",
+             x.error, ctx.started_at) for x in loads for run, landed_at in runs.items()]
+    spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(warehouse.run_log)
+
+
+def with_marks(control: DataFrame, left: DataFrame) -> DataFrame:
+    """The control table with the marks of ``left``, a control snapshot of an earlier run."""
+    marks = left.select("source_system", ctl.timestamp_as_mark(F.col("last_watermark")).alias("_mark"),
+                        F.col("updated_at").alias("_moved"))
     return (control.join(marks, "source_system", "left")
                    .withColumn("last_watermark_value", F.coalesce("_mark", "last_watermark_value"))
                    .withColumn("updated_at", F.coalesce("_moved", "updated_at"))
                    .drop("_mark", "_moved"))
 
 
+def current_control(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """The control table with the marks that the warehouse's last run left behind."""
+    newest = newest_version(landing.spark, warehouse.control)
+    control = landing.source_control
+    return control if newest is None else with_marks(control, landing.spark.read.parquet(newest))
+
+
 def read_bronze(spark: SparkSession, warehouse: Warehouse, source_system: str,
                 feed: str) -> DataFrame:
     columns = ddl_columns(FEED_SCHEMAS[feed]) + AUDIT_COLUMNS
@@ -96,12 +121,11 @@ def read_bronze(spark: SparkSession, warehouse: Warehouse, source_system: str,
 
 
 def landed_runs(landing: Landing) -> DataFrame:
-    """Every landing run found in the landed feeds, with its landing time."""
-    runs = None
-    for feed in SOURCE_FEEDS.values():
-        if landing.has_feed(feed):
-            part = landing.feed(feed).groupBy("run_id").agg(F.max("landed_at").alias("landed_at"))
-            runs = part if runs is None else runs.unionByName(part)
+    """Every run found in the landed feeds of any source, with its latest landing time."""
+    feeds = {landing.feed_of(r.asDict()) for r in landing.source_control.collect()} - {None}
+    runs = landing.spark.createDataFrame([], "run_id string, landed_at timestamp_ntz")
+    for feed in sorted(feeds):
+        runs = runs.unionByName(landing.feed(feed).groupBy("run_id").agg(F.max("landed_at").alias("landed_at")))
     return runs.groupBy("run_id").agg(F.max("landed_at").alias("landed_at"))
 
 
@@ -110,62 +134,52 @@ def active_sources(control: DataFrame) -> list[dict]:
     return [r.asDict() for r in ctl.active_source_plan(control).collect()]
 
 
-def loaded_marks(landing: Landing, sources: list[dict], batches: dict[str, DataFrame]) -> DataFrame:
-    """Largest non-NULL watermark value loaded per source, as one small DataFrame."""
-    spark = landing.spark
-    parts = []
-    for src in sources:
-        name, column = src["source_system"], src["watermark_column"]
-        batch = batches.get(name)
-        if batch is None or not column or column not in batch.columns:
-            continue
-        parts.append(batch.agg(F.max(column).cast("timestamp_ntz").alias("loaded_max"))
-                          .select(F.lit(name).alias("source_system"), "loaded_max"))
-    out = spark.createDataFrame([], "source_system string, loaded_max timestamp_ntz")
-    for part in parts:
-        out = out.unionByName(part)
-    return out
+def load_source(landing: Landing, warehouse: Warehouse, source: dict, runs: list[str],
+                ctx: RunContext) -> Loaded:
+    """Append the given runs of one source to Bronze in a single pass over its batches.
+
+    Everything comes from the control row: the landed dataset, the Bronze table's name and the
+    watermark column.  A declared feed must match its declaration, others the Bronze table.
+    """
+    name, mark = source["source_system"], source["watermark_column"]
+    feed = landing.feed_of(source)
+    if feed is None or not runs:
+        return Loaded(name)
+    try:
+        stored = landing.stored_schema(feed)
+        check_schema(stored, feed_schema(feed) if feed in FEED_SCHEMAS else None)
+        batch = landing.feed(feed).filter(F.col("run_id").isin(runs))
+        if batch.isEmpty():
+            return Loaded(name)
+        newest = Observation()
+        batch = batch.observe(newest, F.max(mark if mark in stored.names else F.lit(None)).cast("timestamp_ntz")
+                              .alias("mark"))
+        append_bronze(batch, warehouse, name, ctx)
+        return Loaded(name, bronze_row_counts(landing.spark, warehouse, name, runs), observed(newest).get("mark"))
+    except Exception as failure:
+        return Loaded(name, error=str(failure).splitlines()[0])
 
 
 def ingest_runs(landing: Landing, warehouse: Warehouse, ctx: RunContext,
                 run_filter=None, sources: list[dict] | None = None) -> DataFrame:
     """Load the landed batches of every active source into Bronze and log each run.
 
-    ``run_filter`` restricts the runs (a Column over ``run_id``/``landed_at``).
-    Returns the run log: one row per active source and run.  A failing
-    source is logged FAILED with the reason and ends the run with an
-    ``IngestionError``; marks move only for sources whose append succeeded.
+    ``run_filter`` restricts the runs (a Column over ``run_id``/``landed_at``); there is one run a
+    night, so their ids are read to the driver.  Returns the run log: one row per active source and
+    run.  A failing source doesn't keep the others from loading.  It is logged FAILED with the
+    reason, its mark stays, and an ``IngestionError`` follows once all sources had their turn.
     """
     spark = landing.spark
     control = current_control(landing, warehouse)
-    sources = sources if sources is not None else active_sources(control)
-    runs = landed_runs(landing)
-    if run_filter is not None:
-        runs = runs.filter(run_filter)
-    batches, written, failure = {}, [], None
-    for src in sources:
-        name = src["source_system"]
-        feed = SOURCE_FEEDS.get(name)
-        run_rows = runs.select(F.lit(name).alias("source_system"),
-                               F.col("run_id").alias("pipeline_run_id"), "landed_at")
-        counts = spark.createDataFrame([], "pipeline_run_id string, records_written bigint")
-        try:
-            if feed is not None and landing.has_feed(feed):
-                check_schema(landing.stored_schema(feed), feed_schema(feed))
-                batch = landing.feed(feed).join(runs.select("run_id"), "run_id", "left_semi")
-                batch = batch.select(*ddl_columns(FEED_SCHEMAS[feed]))
-                counts = append_bronze(batch, warehouse, name, ctx).drop("landed_at").checkpoint()
-                batches[name] = batch
-        except Exception as exc:
-            log_runs(run_rows.withColumn("records_written", F.lit(0)), warehouse, ctx, str(exc))
-            failure = IngestionError(f"bronze_{name}", written, exc)
-            break
-        log_runs(run_rows.join(counts, "pipeline_run_id", "left"), warehouse, ctx)
-        written.append((f"bronze_{name}", counts.agg(F.sum("records_written")).first()[0] or 0))
-    marks = ctl.advance_watermarks(control, loaded_marks(landing, sources, batches), ctx.started_at)
-    write_version(marks, warehouse.control)
-    if failure is not None:
-        raise failure
+    found = landed_runs(landing)
+    runs = {r.run_id: r.landed_at for r in (found if run_filter is None else found.filter(run_filter)).collect()}
+    loads = [load_source(landing, warehouse, source, list(runs), ctx)
+             for source in (active_sources(control) if sources is None else sources)]
+    log_runs(spark, warehouse, ctx, runs, loads)
+    marks = spark.createDataFrame([(x.source_system, x.mark) for x in loads if x.mark], LOADED_MARKS)
+    write_version(ctl.advance_watermarks(control, marks, ctx.started_at), warehouse.control)
+    if any(x.error for x in loads):
+        raise IngestionError(loads)
     return spark.read.parquet(warehouse.run_log).filter(
         F.col("logged_at") == F.lit(ctx.started_at).cast("timestamp_ntz"))
 
@@ -179,81 +193,78 @@ def nightly_ingest_all_sources(spark: SparkSession, landing_root: str,
     return log.select(*RUN_LOG_COLUMNS)
 
 
-def _bronze_append(spark: SparkSession, landing_root: str, source_system: str,
+def _bronze_append(spark: SparkSession, landing_root: str, source_system: str, feed: str,
                    warehouse: str | None) -> DataFrame:
     landing = Landing(spark, landing_root)
     wh = fresh_warehouse(spark, warehouse, f"bronze-{source_system}")
-    feed = SOURCE_FEEDS[source_system]
     ctx = RunContext.for_date(dt.date.today())
     check_schema(landing.stored_schema(feed), feed_schema(feed))
-    counts = append_bronze(landing.feed(feed), wh, source_system, ctx)
-    log_runs(counts.withColumn("source_system", F.lit(source_system)), wh, ctx)
+    batch = landing.feed(feed)
+    append_bronze(batch, wh, source_system, ctx)
+    runs = {r.run_id: r.landed_at for r in batch.groupBy("run_id").agg(F.max("landed_at").alias("landed_at")).collect()}
+    log_runs(spark, wh, ctx, runs, [Loaded(source_system, bronze_row_counts(spark, wh, source_system))])
     return read_bronze(spark, wh, source_system, feed)
 
 
 def bronze_orders_append(spark: SparkSession, landing_root: str,
                          warehouse: str | None = None) -> DataFrame:
-    return _bronze_append(spark, landing_root, "orders", warehouse)
+    return _bronze_append(spark, landing_root, "orders", "order_feed", warehouse)
 
 
 def bronze_crm_append(spark: SparkSession, landing_root: str,
                       warehouse: str | None = None) -> DataFrame:
-    return _bronze_append(spark, landing_root, "crm", warehouse)
+    return _bronze_append(spark, landing_root, "crm", "crm_extracts", warehouse)
 
 
 def bronze_inventory_append(spark: SparkSession, landing_root: str,
                             warehouse: str | None = None) -> DataFrame:
-    return _bronze_append(spark, landing_root, "inventory", warehouse)
+    return _bronze_append(spark, landing_root, "inventory", "stock_snapshots", warehouse)
 
 
 def bronze_catalogue_append(spark: SparkSession, landing_root: str,
                             warehouse: str | None = None) -> DataFrame:
-    return _bronze_append(spark, landing_root, "product_catalogue", warehouse)
+    return _bronze_append(spark, landing_root, "product_catalogue", "catalogue_snapshots", warehouse)
 
 
-def ingest_restart_after_failure(spark: SparkSession, landing_root: str,
-                                 warehouse: str | None = None) -> DataFrame:
-    """Stop the last nightly run midway, restart it with the same run id, count Bronze rows.
+def newest_values(landing: Landing) -> DataFrame:
+    """Largest non-NULL watermark value of every active source and run, from the landed feeds."""
+    values = landing.spark.createDataFrame([], f"{LOADED_MARKS}, run_id string")
+    for source in active_sources(landing.source_control):
+        feed, column = landing.feed_of(source), source["watermark_column"]
+        if feed and column in landing.feed(feed).columns:
+            values = values.unionByName(landing.feed(feed).groupBy("run_id").agg(
+                F.max(column).cast("timestamp_ntz").alias("loaded_max"))
+                .withColumn("source_system", F.lit(source["source_system"])))
+    return values
 
-    The stop is reproduced after the first active source completed and
-    while the second was appending: half of its batch is in Bronze.
-    """
-    landing = Landing(spark, landing_root)
-    wh = fresh_warehouse(spark, warehouse, "restart")
-    ctx = RunContext.for_date(dt.date.today())
-    last = landed_runs(landing).orderBy(F.col("landed_at").desc(), F.col("run_id").desc()).first()
-    ingest_runs(landing, wh, ctx, F.col("run_id") != last["run_id"])
-    sources = [s for s in active_sources(landing.source_control)
-               if SOURCE_FEEDS.get(s["source_system"])]
-    only_last = F.col("run_id") == last["run_id"]
-    if sources:
-        ingest_runs(landing, wh, ctx, only_last, sources[:1])
-    if len(sources) > 1:
-        name = sources[1]["source_system"]
-        partial = landing.feed(SOURCE_FEEDS[name]).filter(only_last)
-        partial = partial.filter(F.pmod(F.hash(*partial.columns), F.lit(2)) == 0)
-        append_bronze(partial, wh, name, ctx)
-    ingest_runs(landing, wh, RunContext.for_date(dt.date.today(), ctx.run_id), only_last)
-    out = None
-    for src in sources:
-        name = src["source_system"]
-        counts = (spark.read.parquet(wh.bronze(name)).groupBy("source_system", "pipeline_run_id")
-                       .agg(F.count(F.lit(1)).alias("row_count")))
-        out = counts if out is None else out.unionByName(counts)
-    return out
-
-
-def advance_watermarks(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Control rows after all landed runs, marks moved to the newest loaded value."""
+
+def advance_watermarks(spark: SparkSession, landing_root: str, warehouse: str | None = None) -> DataFrame:
+    """Control rows after all landed runs, marks moved to the newest loaded value; a new snapshot."""
     landing = Landing(spark, landing_root)
-    sources = active_sources(landing.source_control)
-    batches = {s["source_system"]: landing.feed(SOURCE_FEEDS[s["source_system"]])
-               for s in sources
-               if SOURCE_FEEDS.get(s["source_system"])
-               and landing.has_feed(SOURCE_FEEDS[s["source_system"]])}
+    wh = fresh_warehouse(spark, warehouse, "watermarks")
+    newest = newest_values(landing).groupBy("source_system").agg(F.max("loaded_max").alias("loaded_max"))
     now = RunContext.for_date(dt.date.today()).started_at
-    return ctl.advance_watermarks(landing.source_control, loaded_marks(landing, sources, batches),
-                                  now)
+    return spark.read.parquet(write_version(ctl.advance_watermarks(landing.source_control, newest, now), wh.control))
+
+
+def control_snapshots_per_run(spark: SparkSession, landing_root: str, warehouse: str | None = None) -> DataFrame:
+    """The marks before and after every landed run, each run's control table a snapshot of its own.
+
+    A start goes on from the newest snapshot in the warehouse: only later runs are added.
+    """
+    landing = Landing(spark, landing_root)
+    wh = fresh_warehouse(spark, warehouse, "control-runs")
+    runs, earlier = landed_runs(landing), None
+    if path_exists(spark, wh.control_runs):
+        stored = spark.read.parquet(wh.control_runs)
+        last = stored.orderBy(F.desc("run_no")).first()
+        earlier = stored.filter(F.col("run_no") == last.run_no)
+        runs = runs.filter(F.struct("landed_at", "run_id")
+                           > F.struct(F.lit(last.landed_at).cast("timestamp_ntz"), F.lit(last.pipeline_run_id)))
+    marks = ctl.marks_per_run(landing.source_control, runs, newest_values(landing), earlier)
+    append_partitions(marks, wh.control_runs, ["run_no"])
+    return spark.read.parquet(wh.control_runs).select("run_no", "pipeline_run_id", "control_id", "source_system",
+                                                      "mark_before", "mark_after")
 
 
 def watermark_report(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -274,35 +285,11 @@ def recent_loads(spark: SparkSession, landing_root: str, source_system: str = "o
     latest = (log.filter(F.col("source_system") == source_system)
                  .orderBy(F.col("landed_at").desc(), F.col("pipeline_run_id").desc())
                  .limit(n))
-    from pyspark.sql import Window
     order = Window.orderBy(F.col("landed_at").desc(), F.col("pipeline_run_id").desc())
     return latest.select(F.row_number().over(order).cast("int").alias("position"),
                          "pipeline_run_id", "records_written", "status")
 
 
-def land_order_api_pages(spark: SparkSession, landing_root: str,
-                         warehouse: str | None = None) -> DataFrame:
-    """Parse API pages, land the rows per run and set aside unparseable pages."""
-    landing = Landing(spark, landing_root)
-    wh = fresh_warehouse(spark, warehouse, "api-pages")
-    rows, rejects = parse_order_pages(landing.order_api_pages)
-    overwrite_table(rejects, f"{wh.root}/landing/orders_api_rejects")
-    append_partitions(rows.withColumn("batch_run_id", F.col("run_id")),
-                      f"{wh.root}/landing/orders_api", ["batch_run_id"])
-    return spark.read.parquet(f"{wh.root}/landing/orders_api").select(*PAGE_ROW_COLUMNS)
-
-
-def land_stock_drop_files(spark: SparkSession, landing_root: str,
-                          warehouse: str | None = None) -> DataFrame:
-    """Parse CSV drop lines, land the typed rows and write the rejected lines with a reason."""
-    landing = Landing(spark, landing_root)
-    wh = fresh_warehouse(spark, warehouse, "stock-drops")
-    rows, rejects = parse_drop_lines(landing.stock_drop_lines)
-    overwrite_table(rejects, f"{wh.root}/landing/stock_drop_rejects")
-    overwrite_table(rows, f"{wh.root}/landing/stock_drops")
-    return spark.read.parquet(f"{wh.root}/landing/stock_drops")
-
-
 def extract_orders_past_mark(spark: SparkSession, landing_root: str) -> DataFrame:
     """Parsed API events newer than the orders mark left by the landed runs."""
     landing = Landing(spark, landing_root)

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.context import RunContext
-from ledgerline.functions.dates import as_date
+from ledgerline.operators.cleanse import INVALID_DATE, MISSING_FIELD
 from ledgerline.operators.snapshots import (silver_catalogue_snapshot,
                                             silver_inventory_snapshot)
 from ledgerline.plans.common import Builds, first_day, fresh_warehouse, resolve_day
 from ledgerline.plans.dimensions import run_customer_day, run_product_dim
-from ledgerline.plans.gold import run_gold_star_load, write_partition
-from ledgerline.plans.ingest import IngestionError, ingest_runs, read_bronze
-from ledgerline.plans.silver import run_silver_orders
+from ledgerline.plans.gold import gold_steps, write_partition
+from ledgerline.plans.ingest import IngestionError, active_sources, ingest_runs, read_bronze
+from ledgerline.plans.silver import read_partition, run_silver_orders
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.landing import Landing
 from ledgerline.sources.storage import read_snapshot
 
-LOG_SCHEMA = "layer string, table_name string, records_written bigint, status string"
+LOG_SCHEMA = "layer string, table_name string, records_written bigint, status string, reason string"
 
 
-class _BronzeView:
+class BronzeView:
     """The Bronze tables seen through the feed-reader interface used by Silver and Gold."""
 
     def __init__(self, landing: Landing, warehouse: Warehouse):
@@ -56,79 +57,77 @@ class _BronzeView:
 
 
 def run_nightly(landing: Landing, warehouse: Warehouse, ctx: RunContext,
-                first_date: dt.date) -> list[tuple[str, str, int, str]]:
-    """Run every step for ``ctx.load_date``; stop at the first failing step.
+                first_date: dt.date) -> list[tuple[str, str, int, str, str | None]]:
+    """Run every step for ``ctx.load_date`` and return the table log, with the reason of a failure.
 
-    Returns the table log.  Marks move inside the ingestion step, after
-    its Bronze appends succeeded.
+    All sources get their turn in Bronze, each with its own outcome.  Nothing runs after a layer in
+    which something failed.  Marks move inside the ingestion step, after its Bronze appends succeeded.
     """
-    spark = landing.spark
-    day = ctx.load_date
-    log: list[tuple[str, str, int, str]] = []
-    landed_day = F.to_date("landed_at")
-
-    def step(layer: str, fn) -> bool:
-        try:
-            for table, rows in fn():
-                log.append((layer, table, int(rows), "SUCCESS"))
-            return True
-        except Exception as exc:
-            log.append((layer, getattr(exc, "table", "step"), 0, "FAILED"))
-            return False
-
-    def bronze():
-        try:
-            runs = ingest_runs(landing, warehouse, ctx, landed_day == F.lit(day))
-        except IngestionError as failed:
-            yield from failed.written
-            raise
+    spark, day = landing.spark, ctx.load_date
+    log: list[tuple[str, str, int, str, str | None]] = []
+
+    def write(layer: str, steps: dict[str, Callable[[], int]]) -> bool:
+        """Write a layer's tables in order, up to the first that fails."""
+        for table, step in steps.items():
+            try:
+                log.append((layer, table, int(step()), "SUCCESS", None))
+            except Exception as failure:
+                log.append((layer, table, 0, "FAILED", str(failure).splitlines()[0]))
+                return False
+        return True
+
+    try:
+        runs = ingest_runs(landing, warehouse, ctx, F.to_date("landed_at") == F.lit(day))
         totals = runs.groupBy("source_system").agg(F.sum("records_written").alias("n")).collect()
-        yield from ((f"bronze_{r.source_system}", r.n or 0) for r in totals)
-
-    bronze_view = _BronzeView(landing, warehouse)
-
-    def silver():
-        catalogue = silver_catalogue_snapshot(bronze_view.catalogue_snapshots, day)
-        counts = run_silver_orders(bronze_view.order_feed, catalogue, warehouse, ctx)
-        yield "silver_orders", counts["written"]
-        yield ("silver_orders_quarantine",
-               counts["missing_mandatory_field"] + counts["invalid_order_date"])
-        yield "silver_catalogue_snapshot", write_partition(catalogue, warehouse.silver_catalogue,
-                                                           day, "silver_catalogue")
-        yield "silver_inventory_snapshot", write_partition(
-            silver_inventory_snapshot(bronze_view.stock_snapshots, day),
-            warehouse.silver_inventory, day, "silver_inventory")
-        census = run_customer_day(bronze_view.crm_extracts, warehouse, day, first_date)
-        yield "customer_dim_history", census["total_versions"]
-        yield "product_dim_upsert", run_product_dim(bronze_view.catalogue_snapshots, warehouse,
-                                                    day)
-
-    def gold():
-        b = Builds(bronze_view, day, first_date)
-        b.silver_orders = lambda: spark.read.parquet(warehouse.silver_orders).filter(
-            F.col("load_date") == F.lit(day))
-        b.inventory = lambda: spark.read.parquet(warehouse.silver_inventory).filter(
-            F.col("load_date") == F.lit(day))
-        counts = run_gold_star_load(b, warehouse, ctx,
-                                    read_snapshot(spark, warehouse.customer_dim, day),
-                                    read_snapshot(spark, warehouse.product_dim, day))
-        for table in ("date_dim", "warehouse_dim", "fact_sales", "fact_inventory",
-                      "kpi_monthly_revenue", "kpi_customer_clv", "kpi_inventory_turnover"):
-            yield table, counts[table]
-
-    if step("bronze", bronze) and step("silver", silver):
-        step("gold", gold)
+        loaded = {r.source_system: r.n for r in totals}
+        log += [("bronze", f"bronze_{s['source_system']}", loaded.get(s["source_system"], 0), "SUCCESS", None)
+                for s in active_sources(landing.source_control)]
+    except IngestionError as failed:
+        return [("bronze", f"bronze_{x.source_system}", sum(x.rows.values()), "FAILED" if x.error else "SUCCESS",
+                 x.error) for x in failed.loads]
+
+    bronze = BronzeView(landing, warehouse)
+    counts: dict[str, int] = {}
+
+    def silver_orders() -> int:
+        catalogue = silver_catalogue_snapshot(bronze.catalogue_snapshots, day)
+        counts.update(run_silver_orders(bronze.order_feed, catalogue, warehouse, ctx))
+        return counts["written"]
+
+    silver = {
+        "silver_orders": silver_orders,
+        "silver_orders_quarantine": lambda: counts[MISSING_FIELD] + counts[INVALID_DATE],
+        "silver_catalogue_snapshot": lambda: write_partition(
+            silver_catalogue_snapshot(bronze.catalogue_snapshots, day), warehouse.silver_catalogue, day,
+            "silver_catalogue"),
+        "silver_inventory_snapshot": lambda: write_partition(
+            silver_inventory_snapshot(bronze.stock_snapshots, day), warehouse.silver_inventory, day,
+            "silver_inventory"),
+        "customer_dim_history": lambda: run_customer_day(bronze.crm_extracts, warehouse, day,
+                                                         first_date)["total_versions"],
+        "product_dim_upsert": lambda: run_product_dim(bronze.catalogue_snapshots, warehouse, day),
+    }
+    if write("silver", silver):
+        b = Builds(bronze, day, first_date)
+        b.silver_orders = lambda: read_partition(spark, warehouse.silver_orders, day)
+        b.inventory = lambda: read_partition(spark, warehouse.silver_inventory, day)
+        write("gold", gold_steps(b, warehouse, ctx, read_snapshot(spark, warehouse.customer_dim, day),
+                                 read_snapshot(spark, warehouse.product_dim, day)))
     return log
 
 
+def run_earlier_nights(landing: Landing, warehouse: Warehouse, day: dt.date) -> None:
+    """Take every run that landed before ``day`` into Bronze."""
+    ingest_runs(landing, warehouse, RunContext.for_date(day - dt.timedelta(days=1)),
+                F.to_date("landed_at") < F.lit(day))
+
+
 def end_to_end_nightly_run(spark: SparkSession, landing_root: str, load_date=None,
                            warehouse: str | None = None) -> DataFrame:
     """Run one nightly flow for a run day, with every earlier run already in Bronze."""
     landing = Landing(spark, landing_root)
     day = resolve_day(load_date)
-    first = first_day(landing)
     wh = fresh_warehouse(spark, warehouse, "nightly")
-    earlier = RunContext.for_date(day - dt.timedelta(days=1))
-    ingest_runs(landing, wh, earlier, F.to_date("landed_at") < F.lit(as_date(day)))
-    log = run_nightly(landing, wh, RunContext.for_date(day), first)
-    return spark.createDataFrame(log, LOG_SCHEMA)
+    run_earlier_nights(landing, wh, day)
+    log = run_nightly(landing, wh, RunContext.for_date(day), first_day(landing))
+    return spark.createDataFrame(log, LOG_SCHEMA).drop("reason")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.context import RunContext
-from ledgerline.functions.dates import landed_on_or_before
+from ledgerline.functions.dates import landed_on_or_before, next_midnight
 from ledgerline.operators.cleanse import (DEFAULT_RATE, FEED_COLUMNS, INVALID_DATE,
-                                          MISSING_FIELD, classify_orders, quarantine_rows,
-                                          repair_orders, silver_from_classified)
+                                          MISSING_FIELD, classify_orders, latest_order,
+                                          quarantine_rows, repair_orders, silver_from_classified,
+                                          silver_from_latest, valid_orders)
 from ledgerline.operators.snapshots import (latest_customer_snapshot as latest_customers,
                                             rejected_crm_rows, silver_catalogue_snapshot as
                                             catalogue_snapshot, silver_inventory_snapshot as
@@ -20,7 +21,8 @@ from ledgerline.operators.snapshots import (latest_customer_snapshot as latest_c
 from ledgerline.plans.common import fresh_warehouse, resolve_day
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.landing import Landing
-from ledgerline.sources.storage import observed_count, replace_partition
+from ledgerline.sources.storage import (latest_snapshot_before, observed, observed_count, read_snapshot,
+                                        replace_partition, write_snapshot)
 
 STAGES = ["read", MISSING_FIELD, INVALID_DATE, "valid", "deduplicated", "unmatched_catalogue",
           "written"]
@@ -53,9 +55,36 @@ def run_silver_orders(order_events: DataFrame, catalogue: DataFrame, warehouse:
                             F.count_if(F.col("_matched").isNull()).alias("unmatched_catalogue"))
     replace_partition(silver.drop("_matched"), warehouse.silver_orders, "load_date", day)
 
-    counts = {**reasons.get, **incoming.get, **written.get}
-    counts["deduplicated"] = counts["written"]
-    return {stage: int(counts[stage]) for stage in STAGES}
+    counts = {**observed(reasons), **observed(incoming), **observed(written)}
+    counts["deduplicated"] = counts.get("written", 0)
+    return {stage: int(counts.get(stage, 0)) for stage in STAGES}
+
+
+def newest_events(order_events: DataFrame, warehouse: Warehouse, day: dt.date) -> DataFrame:
+    """The newest valid event of every order at ``day``, stored as that date's snapshot.
+
+    Only the events that landed after the newest earlier snapshot are read and ranked against its
+    rows; without one, all events are.  An event that lost once can't win later, so both give the
+    same rows.  A rerun starts from the same earlier snapshot.
+    """
+    spark, root = order_events.sparkSession, warehouse.order_winners
+    before = latest_snapshot_before(spark, root, day)
+    events = landed_on_or_before(order_events.select(*FEED_COLUMNS), day)
+    if before is not None:
+        events = events.filter(F.col("landed_at") >= next_midnight(before))
+    valid = valid_orders(classify_orders(events))
+    if before is not None:
+        valid = valid.unionByName(read_snapshot(spark, root, before))
+    write_snapshot(latest_order(valid), root, day)
+    return read_snapshot(spark, root, day)
+
+
+def carry_silver_orders(order_events: DataFrame, catalogue: DataFrame, warehouse: Warehouse,
+                        day: dt.date, rate: Decimal = DEFAULT_RATE) -> DataFrame:
+    """Write the Silver orders of ``day`` from yesterday's winners and today's events, and return them."""
+    winners = newest_events(order_events, warehouse, day)
+    replace_partition(silver_from_latest(winners, catalogue, day, rate), warehouse.silver_orders, "load_date", day)
+    return read_partition(order_events.sparkSession, warehouse.silver_orders, day)
 
 
 def read_partition(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
@@ -101,29 +130,6 @@ def stage_counts(spark: SparkSession, landing_root: str, load_date=None,
     return spark.createDataFrame([(s, counts[s]) for s in STAGES], "stage string, row_count bigint")
 
 
-def silver_orders_rerun(spark: SparkSession, landing_root: str,
-                        dates: tuple[str, str] = ("2024-06-29", "2024-06-30"),
-                        warehouse: str | None = None) -> DataFrame:
-    """Run two dates, then restart the second after a run that stopped midway.
-
-    The interrupted run is reproduced by writing a partial partition (half
-    of the order ids) for the second date; the restart replaces it whole.
-    """
-    landing = Landing(spark, landing_root)
-    wh = fresh_warehouse(spark, warehouse, "silver-rerun")
-    first, second = (dt.date.fromisoformat(d) for d in dates)
-    for day in (first, second):
-        run_silver_orders(landing.order_feed,
-                          catalogue_snapshot(landing.catalogue_snapshots, day), wh,
-                          RunContext.for_date(day))
-    partial = spark.read.parquet(wh.silver_orders).filter(
-        (F.col("load_date") == F.lit(second)) & (F.pmod(F.hash("order_id"), F.lit(2)) == 0))
-    replace_partition(partial.checkpoint(), wh.silver_orders, "load_date", second)
-    run_silver_orders(landing.order_feed, catalogue_snapshot(landing.catalogue_snapshots, second),
-                      wh, RunContext.for_date(second))
-    return spark.read.parquet(wh.silver_orders).select(*SILVER_SELECT)
-
-
 def repair_quarantined_orders(spark: SparkSession, landing_root: str, load_date=None,
                               warehouse: str | None = None) -> DataFrame:
     """Merge orders whose date can be read after all into Silver, and take them out of quarantine.
@@ -147,7 +153,7 @@ def repair_quarantined_orders(spark: SparkSession, landing_root: str, load_date=
     replace_partition(merged, wh.repaired_orders, "load_date", day)
     merged = read_partition(spark, wh.repaired_orders, day)
     replace_partition(merged.drop("repaired"), wh.silver_orders, "load_date", day)
-    spark.createDataFrame([(day, repaired.get["repaired"], left.get["rows"], ctx.started_at)],
+    spark.createDataFrame([(day, observed(repaired).get("repaired", 0), observed(left).get("rows", 0), ctx.started_at)],
                           "load_date date, repaired bigint, remaining bigint, logged_at timestamp_ntz"
                           ).write.mode("append").parquet(wh.repair_log)
     return merged.select(*SILVER_SELECT, "repaired")

@@ -1,20 +1,10 @@
-"""Folder layout of one warehouse and the run log."""
+"""Folder layout of one warehouse."""
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerline.sources.schemas import ddl_columns
-from ledgerline.sources.storage import path_exists
-
-RUN_LOG_SCHEMA = (
-    "layer string, table_name string, source_system string, pipeline_run_id string, "
-    "load_date date, records_written bigint, status string, logged_at timestamp_ntz")
-RUN_LOG_COLUMNS = ddl_columns(RUN_LOG_SCHEMA)
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -57,6 +47,24 @@ class Warehouse:
     def control(self) -> str:
         return f"{self.root}/control/source_control"
 
+    @property
+    def control_runs(self) -> str:
+        return f"{self.root}/control/marks_per_run"
+
+    @property
+    def control_by_day(self) -> str:
+        return f"{self.root}/control/marks_by_day"
+
+    @property
+    def order_winners(self) -> str:
+        return f"{self.root}/silver/order_winners"
+
+    def landing(self, source_system: str, day: dt.date) -> str:
+        return f"{self.root}/landing/{source_system}/{day:%Y/%m/%d}"
+
+    def landing_rejects(self, source_system: str, day: dt.date) -> str:
+        return f"{self.root}/landing_rejects/{source_system}/{day:%Y/%m/%d}"
+
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
 
@@ -70,21 +78,3 @@ class Warehouse:
     @property
     def repair_log(self) -> str:
         return f"{self.root}/logs/repairs"
-
-
-def log_rows(spark: SparkSession, warehouse: Warehouse, rows: list[dict]) -> DataFrame:
-    """Append run-log rows (a handful per run) and return them as a DataFrame."""
-    filled = [{name: row.get(name) for name in RUN_LOG_COLUMNS} for row in rows]
-    df = spark.createDataFrame(filled, RUN_LOG_SCHEMA)
-    df.write.mode("append").parquet(warehouse.run_log)
-    return df
-
-
-def read_run_log(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    if not path_exists(spark, warehouse.run_log):
-        return spark.createDataFrame([], RUN_LOG_SCHEMA)
-    return spark.read.schema(RUN_LOG_SCHEMA).parquet(warehouse.run_log)
-
-
-def day_of(value) -> dt.date:
-    return dt.date.fromisoformat(value) if isinstance(value, str) else value

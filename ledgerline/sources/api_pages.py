@@ -9,6 +9,8 @@ expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,15 +44,27 @@ def typed_field(item: Column, key: str, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def parse_order_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def page_document(body: str = "body") -> Column:
+    """The JSON value of a response body, or NULL when the body is anything but one JSON value.
+
+    The parser stops behind the first value.  The body is therefore read as a field of a larger
+    object whose last field must be found too, which text behind the body makes impossible.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"body": '), body, F.lit(', "length": '), F.length(body), F.lit("}")))
+    ended = F.try_variant_get(whole, "$.length", "bigint") == F.length(body)
+    return F.when(ended, F.variant_get(whole, "$.body", "variant"))
+
+
+def parse_order_pages(pages: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Split successful pages into order-event rows and rejected pages.
 
     Returns ``(rows, rejects)``.  A body that is not JSON, or has no
     ``data`` array, is rejected with its page id and a reason.  Each array
     element gives one row with its 1-based ``item_no``; nothing is
-    deduplicated, so a page fetched twice yields its rows twice.
+    deduplicated, so a page fetched twice yields its rows twice.  ``keep``
+    names further page columns for the rows.
     """
-    ok = pages.filter(F.col("http_status") == 200).withColumn("_doc", F.try_parse_json("body"))
+    ok = pages.filter(F.col("http_status") == 200).withColumn("_doc", page_document())
     data_type = F.schema_of_variant(F.variant_get("_doc", "$.data", "variant"))
     has_array = F.coalesce(data_type.startswith("ARRAY"), F.lit(False))
     rejects = (ok.filter(~has_array)
@@ -58,10 +72,10 @@ def parse_order_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
                          F.when(F.col("_doc").isNull(), F.lit("invalid_json"))
                           .otherwise(F.lit("no_data_array")).alias("reason")))
     items = (ok.filter(has_array)
-               .select("page_id", "run_id",
+               .select("page_id", "run_id", *keep,
                        F.posexplode(F.variant_get("_doc", "$.data", "array<variant>"))
                         .alias("pos", "_item")))
     rows = items.select("page_id", (F.col("pos") + 1).cast("int").alias("item_no"), "run_id",
                         *[typed_field(F.col("_item"), name, kind).alias(name)
-                          for name, kind in ORDER_FIELDS])
+                          for name, kind in ORDER_FIELDS], *keep)
     return rows, rejects

@@ -47,5 +47,5 @@ def parse_drop_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = (tagged.filter(F.col("reason").isNull())
                   .select("file_name", "line_no", *typed, "received_at"))
     rejects = tagged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line",
-                                                                "reason")
+                                                                "reason", "received_at")
     return rows, rejects

@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerline.sources.schemas import FEED_SCHEMAS, feed_schema
+from ledgerline.sources.schemas import FEED_SCHEMAS, LANDED_AS, feed_schema
+from ledgerline.sources.storage import path_exists
 
 
 def scan_landing(spark: SparkSession, path: str, feed: str) -> DataFrame:
@@ -22,27 +23,40 @@ def scan_table(spark: SparkSession, path: str, columns: list[str] | None = None)
 
 
 class Landing:
-    """The landed feeds of one environment, each at ``<root>/<feed>.parquet``."""
+    """The landed feeds of one environment, each at ``<root>/<feed>.parquet``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``tables`` holds feeds that come as DataFrames instead, such as a batch that is still to land.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.tables = tables or {}
 
     def path(self, feed: str) -> str:
         return f"{self.root}/{feed}.parquet"
 
     def feed(self, feed: str) -> DataFrame:
-        if feed not in FEED_SCHEMAS:
-            raise KeyError(f"unknown feed {feed!r}")
-        return scan_landing(self.spark, self.path(feed), feed)
+        """A feed with its declared schema, or with its own where none is declared."""
+        if feed in self.tables:
+            return self.tables[feed]
+        if feed in FEED_SCHEMAS:
+            return scan_landing(self.spark, self.path(feed), feed)
+        return self.spark.read.parquet(self.path(feed))
 
     def stored_schema(self, feed: str) -> StructType:
         """Columns and types that the landed files themselves have, merged over all files."""
+        if feed in self.tables:
+            return self.tables[feed].schema
         return self.spark.read.option("mergeSchema", "true").parquet(self.path(feed)).schema
 
     def has_feed(self, feed: str) -> bool:
-        from ledgerline.sources.storage import path_exists
-        return feed in FEED_SCHEMAS and path_exists(self.spark, self.path(feed))
+        return feed in self.tables or path_exists(self.spark, self.path(feed))
+
+    def feed_of(self, source: dict) -> str | None:
+        """The feed with the batches of a control row, or None while the source has landed nothing."""
+        feed = LANDED_AS.get(source["source_dataset"], source["source_dataset"])
+        return feed if self.has_feed(feed) else None
 
     @cached_property
     def order_feed(self) -> DataFrame:

@@ -36,12 +36,12 @@ FEED_SCHEMAS: dict[str, str] = {
         "updated_at timestamp_ntz"),
 }
 
-# Control-table source name -> landed feed holding its batches.
-SOURCE_FEEDS: dict[str, str] = {
-    "orders": "order_feed",
-    "crm": "crm_extracts",
-    "inventory": "stock_snapshots",
-    "product_catalogue": "catalogue_snapshots",
+# Landed tables that go by another name than the dataset in the control table.
+LANDED_AS: dict[str, str] = {
+    "orders_api_v2": "order_feed",
+    "crm_customer_extract": "crm_extracts",
+    "stock_drop_csv": "stock_snapshots",
+    "catalogue_full": "catalogue_snapshots",
 }
 
 

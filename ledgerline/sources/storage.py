@@ -15,7 +15,8 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,14 +80,23 @@ def table_schema(spark: SparkSession, path: str,
     return StructType([f for f in schema.fields if f.name not in set(exclude)])
 
 
+def schema_drift(batch: StructType, table: StructType) -> str | None:
+    """How the columns of a batch differ from those of its table, or None where they don't."""
+    got, want = ({f.name: f.dataType.simpleString() for f in schema.fields} for schema in (batch, table))
+    changes = [f"{name} is missing" for name in want if name not in got]
+    changes += [f"{name} is new" for name in got if name not in want]
+    changes += [f"{name} is {got[name]} instead of {want[name]}"
+                for name in want if name in got and got[name] != want[name]]
+    if not changes and list(got) != list(want):
+        changes = [f"they come in the order {', '.join(got)}"]
+    return "; ".join(changes) or None
+
+
 def check_schema(batch: StructType, table: StructType | None) -> None:
     """Refuse a batch whose column names, order or types differ from the table."""
-    if table is None:
-        return
-    got = [(f.name, f.dataType.simpleString()) for f in batch.fields]
-    want = [(f.name, f.dataType.simpleString()) for f in table.fields]
-    if got != want:
-        raise SchemaDriftError(f"batch columns {got} differ from table columns {want}")
+    drift = None if table is None else schema_drift(batch, table)
+    if drift:
+        raise SchemaDriftError(f"the columns of the batch differ from the table: {drift}")
 
 
 def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -175,8 +185,15 @@ def newest_version(spark: SparkSession, root: str) -> str | None:
     return next((path for path in reversed(versions) if is_complete(spark, path)), None)
 
 
-def observed_count(df: DataFrame, name: str):
-    """Attach a row counter to ``df``; read it from the returned Observation after an action."""
-    from pyspark.sql import Observation
+def observed_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Attach a row counter to ``df``; read it with :func:`observed` after an action."""
     observation = Observation(name)
     return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+
+def observed(observation: Observation) -> dict:
+    """The values of an observation; none where Spark found out that there are no rows to observe."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}
