@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.extra_columns import keeps_columns
+
 WINDOW = 13
 #: Words of ASCII letters and digits and of all other characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -86,15 +88,21 @@ def contaminated(least_share: float = 0.05) -> Column:
     return (F.size("hits") > 0) & (F.size("hits") >= F.lit(least_share) * F.col("n_words"))
 
 
+@keeps_columns
 def remove_documents(documents: DataFrame, benchmark: DataFrame,
                      least_share: float = 0.05) -> DataFrame:
-    """Drop contaminated documents and leave all others, and all columns, as they are."""
+    """Drop contaminated documents and leave all others, and all columns, as they are.
+
+    Null and empty texts stay.  Rows with equal ids are judged by their own texts; repeated rows stay
+    or go together.
+    """
     bad = (find_passages(documents, benchmark).where(contaminated(least_share))
            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
     return documents.join(bad, F.col("doc_id").eqNullSafe(F.col("_id"))
                           & (F.xxhash64("text") == F.col("_hash")), "left_anti")
 
 
+@keeps_columns
 def remove_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Cut every word inside a benchmark passage out of ``text``, with the characters before it."""
     found = (find_passages(documents, benchmark).where(F.size("hits") > 0)

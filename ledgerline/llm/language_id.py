@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.llm.extra_columns import keeps_columns
 from ledgerline.llm.words import text_bytes
 
 UNKNOWN = "und"
@@ -230,6 +231,7 @@ def language_report(documents: DataFrame) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
+@keeps_columns
 def keep_identified(documents: DataFrame) -> DataFrame:
     """Drop documents in no identifiable language: null texts and those without a letter.
 
@@ -238,6 +240,5 @@ def keep_identified(documents: DataFrame) -> DataFrame:
     model = fit_languages(documents, ~held_out(F.col("doc_id")))
     if model is None:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(documents.withColumnsRenamed({"lang_pred": "_kept_pred", "lang_score": "_kept_score"}), model)
-    kept = found.where(F.col("lang_score") > 0).drop("lang_pred", "lang_score")
-    return kept.withColumnsRenamed({"_kept_pred": "lang_pred", "_kept_score": "lang_score"})
+    found = identify_languages(documents, model)
+    return found.where(F.col("lang_score") > 0).drop("lang_pred", "lang_score")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.extra_columns import keeps_columns
 from ledgerline.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -93,7 +94,10 @@ def _decide(rows: DataFrame, weight: Column | None, max_epochs: float) -> DataFr
     plan = (targets.join(cuts.withColumnRenamed("_source", "_cut_source"),
                          F.col("_source").eqNullSafe(F.col("_cut_source")), "left")
             .drop("_cut_source"))
-    joined = rows.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    # Rows meet their plan by source and slice, so that a large source is spread over many tasks.
+    plan = (slices.select("source", F.col("_slice").alias("_of"))
+            .join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("source"))
+    joined = rows.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_of")))
     at_cut = F.col("_slice") == F.coalesce("_cut", F.lit(SLICES))
     running = F.sum("size").over(Window.partitionBy("source", "_slice")
                                  .orderBy("_order", "doc_id", "size")
@@ -107,7 +111,7 @@ def _decide(rows: DataFrame, weight: Column | None, max_epochs: float) -> DataFr
     return (decided.unionByName(sorted_slice)
             .withColumn("copies", F.col("_whole") + F.when(whole, 1).otherwise(0))
             .withColumn("part", F.when(whole, 0).otherwise(F.col("part")).cast("long"))
-            .drop("_order", "_slice", "_source", "_whole", "_extra", "_cut", "_before"))
+            .drop("_order", "_slice", "_of", "_source", "_whole", "_extra", "_cut", "_before"))
 
 
 def mix_report(documents: DataFrame, max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
@@ -119,15 +123,15 @@ def mix_report(documents: DataFrame, max_epochs: float = 3.0, seed: int = 17) ->
                         (F.col("copies") * F.col("size") + F.col("part")).alias("taken"))
 
 
+@keeps_columns
 def materialise_mix(documents: DataFrame) -> DataFrame:
     """The mixed corpus: each document as many times as its whole repetitions.
 
     A partial repetition counts as a whole one from half of the document's words on, so texts
     are never cut.  Documents without words have no weight in a mix and stay once.
     """
-    aside = {name: f"_kept_{name}" for name in ADDED if name in documents.columns}
-    mixed = mix_documents(documents.withColumnsRenamed(aside))
+    mixed = mix_documents(documents)
     copies = F.when(F.col("size") == 0, 1).otherwise(
         F.col("copies") + F.when(2 * F.col("part") >= F.col("size"), 1).otherwise(0))
     repeated = mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-    return repeated.select(*[F.col(aside.get(name, name)).alias(name) for name in documents.columns])
+    return repeated.select(*documents.columns)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.extra_columns import keeps_columns
 from ledgerline.llm.words import mix, sequence_codes, slices, split_words
 from ledgerline.session import checkpoint_root
 
@@ -236,6 +237,7 @@ def near_duplicate_components(documents: DataFrame, least_percent: int = 85) ->
                          F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+@keeps_columns
 def drop_near_duplicates(documents: DataFrame, least_percent: int = 85) -> DataFrame:
     """Keep the document with the smallest id of each component, with all its columns.
 
