@@ -1,9 +1,10 @@
 """Web archives in WARC format: a sharded writer that commits through a manifest, and a reader.
 
-Records are sorted by page id over the whole collection and written in ranges, each by one task
-that starts a new file when the compressed size is reached.  A file gets its final name, which
-holds a digest of its contents, only once it is complete; a repeated task writes the same bytes
-under the same name.  Files count once they are in the manifest, which Spark commits as a whole,
+Records are sorted by a hash of their page id and cut into ranges of equal width, which hold equal
+shares whatever the ids look like.  The number of ranges follows from the size of the pages, so the
+same pages give the same files, however Spark deals them out.  A new file starts with every range
+and when the compressed size is reached.  A file gets its final name, which holds a digest of its
+contents, only once it is complete; a repeated task writes the same bytes under the same name.  Files count once they are in the manifest, which Spark commits as a whole,
 so leftovers of lost tasks are never read.
 """
 
@@ -23,6 +24,8 @@ from ledgerline.session import scratch_location
 
 #: Smaller payloads are always written in full.
 LEAST_REVISIT_BYTES = 100
+#: Bytes of html that one range holds on average; files can't grow beyond what a range gives.
+RANGE_BYTES = 1 << 26
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "file string, records bigint, bytes bigint"
 RECORDS = ("page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, "
@@ -83,10 +86,14 @@ def _record(page_id: int | None, copy: int, url: str | None, payload: bytes, dig
 
 def _writer(folder: str, file_bytes: int, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archive, first, done = None, "", []
+        archive, first, part, done = None, "", None, []
         page, originals, copies = object(), {}, 0
         for batch in batches:
             for row in batch.to_pylist():
+                if row["range"] != part:
+                    if archive is not None:
+                        done.append(archive.commit(first))
+                    archive, part, files = None, row["range"], 0
                 if row["page_id"] != page:
                     page, originals, copies = row["page_id"], {}, 0
                 if row["original"] is not None:
@@ -95,7 +102,7 @@ def _writer(folder: str, file_bytes: int, date: str):
                 payload = (row["html"] or "").encode()
                 digest = hashlib.sha256(payload).hexdigest()
                 if archive is None:
-                    archive, first = _Archive(folder), "none" if page is None else str(page)
+                    archive, first, files = _Archive(folder), f"{part:06}-{files:04}", files + 1
                 archive.add(_record(page, copies, row["url"], payload, digest, originals.get(digest), date))
                 copies += 1
                 if len(payload) >= LEAST_REVISIT_BYTES and page is not None:
@@ -116,7 +123,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 30,
 
     Of equal payloads of 100 bytes or more the one with the smallest ``page_id`` is written as a
     response and the others as revisits of it; of repeated ids the first by url is the original.
-    Pages without an id are never originals.  Null html is an empty payload.  ``folder`` must be
+    Pages without an id are never originals and share a range.  Null html is an empty payload.  ``folder`` must be
     new and shared by the cluster.
     """
     store, path = _store(folder)
@@ -133,8 +140,10 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 30,
                         F.lit(None).cast("string").alias("html"), "digest", "original").distinct())
     rows = pages.select("page_id", "url", "html", F.lit(None).cast("string").alias("digest"),
                         F.lit(None).cast("bigint").alias("original")).unionByName(revisits)
-    written = (rows.repartitionByRange("page_id")
-               .sortWithinPartitions("page_id", F.col("original").isNull(), "url", "html")
+    ranges = (pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // min(RANGE_BYTES, file_bytes) + 1
+    place = F.shiftrightunsigned(F.xxhash64("page_id"), 33)
+    written = (rows.withColumn("range", F.shiftright(place * F.lit(ranges), 31)).repartition("range")
+               .sortWithinPartitions("range", "page_id", F.col("original").isNull(), "url", "html")
                .mapInArrow(_writer(folder, file_bytes, date), MANIFEST))
     written.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")

@@ -3,6 +3,8 @@
 import hashlib
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerline.llm import warc
 
 PAGES = "page_id bigint, url string, html string, note string"
@@ -32,5 +34,16 @@ def test_round_trip_with_revisits(spark, scratch):
     assert [r.refers_to for r in got if r.page_id is None] == [4]
 
 
+def test_the_same_pages_give_the_same_files(spark, scratch):
+    html = F.repeat(F.concat(F.lit("<p>"), F.col("id") % 700), 60)
+    pages = spark.range(2000).select(F.col("id").alias("page_id"), F.lit("http://a.example").alias("url"),
+                                     html.alias("html"))
+    files = []
+    for number, parts in enumerate((1, 3, 16)):
+        warc.write_archives(pages.repartition(parts, F.rand(number)), f"{scratch}/{number}", file_bytes=20_000)
+        files.append({f for f in os.listdir(f"{scratch}/{number}") if f.endswith(".gz")})
+    assert files[0] == files[1] == files[2] and len(files[0]) > 10
+
+
 def test_empty_collection(spark):
     assert warc.archive_report(spark.createDataFrame([], PAGES)).count() == 0
