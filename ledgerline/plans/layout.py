@@ -10,9 +10,11 @@ from ledgerline.operators.dimensions import CUSTOMER_DIM_COLUMNS
 from ledgerline.operators.facts import SALES_COLUMNS
 from ledgerline.operators.layout import (DEFAULT_TARGET_BYTES, compact_table, sort_into_files,
                                          zorder)
-from ledgerline.plans.common import builds, fresh_warehouse, resolve_day
+from ledgerline.plans.common import builds, first_day, fresh_warehouse, resolve_day
+from ledgerline.plans.dimensions import run_customer_day, run_product_dim
 from ledgerline.plans.gold import run_gold_star_load
-from ledgerline.sources.storage import data_file_stats
+from ledgerline.sources.landing import Landing
+from ledgerline.sources.storage import data_file_stats, is_complete, read_snapshot, snapshot_path
 
 CLUSTERED_BYTES = 128 << 20
 
@@ -27,17 +29,20 @@ def _gold(spark: SparkSession, landing_root: str, load_date, warehouse, name):
 def compact_dimension_files(spark: SparkSession, landing_root: str, load_date=None,
                             target_bytes: int = DEFAULT_TARGET_BYTES,
                             warehouse: str | None = None) -> DataFrame:
-    """Rewrite the customer and product dimensions into fewer files at a new location."""
-    wh = _gold(spark, landing_root, load_date, warehouse, "compact")
-    for table in ("customer_dim_history", "product_dim_upsert"):
-        source = wh.gold(table)
-        fragmented = f"{wh.root}/fragmented/{table}"
-        # The dimensions as a many-small-files table, the usual state after daily upserts.
-        spark.read.parquet(source).repartition(32).write.mode("overwrite").parquet(fragmented)
-        compact_table(spark.read.parquet(fragmented), fragmented,
-                      f"{wh.root}/compacted/{table}", target_bytes)
-    return spark.read.parquet(f"{wh.root}/compacted/customer_dim_history").select(
-        *CUSTOMER_DIM_COLUMNS)
+    """Rewrite the stored customer and product dimensions into fewer files at a new location.
+
+    Dimensions that the warehouse doesn't hold at the load date yet are built first.
+    """
+    landing, day = Landing(spark, landing_root), resolve_day(load_date)
+    wh = fresh_warehouse(spark, warehouse, "compact")
+    if not is_complete(spark, snapshot_path(wh.customer_dim, day)):
+        run_customer_day(landing.crm_extracts, wh, day, first_day(landing))
+    if not is_complete(spark, snapshot_path(wh.product_dim, day)):
+        run_product_dim(landing.catalogue_snapshots, wh, day)
+    for name, source in (("customer_dim", wh.customer_dim), ("product_dim", wh.product_dim)):
+        compact_table(read_snapshot(spark, source, day), snapshot_path(source, day), f"{wh.root}/compacted/{name}",
+                      target_bytes)
+    return spark.read.parquet(f"{wh.root}/compacted/customer_dim").select(*CUSTOMER_DIM_COLUMNS)
 
 
 def zorder_fact_tables(spark: SparkSession, landing_root: str, load_date=None,

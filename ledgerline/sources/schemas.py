@@ -29,6 +29,9 @@ FEED_SCHEMAS: dict[str, str] = {
     "warehouse_sites": (
         "warehouse_id string, warehouse_name string, city string, region string, "
         "country string, is_active boolean, opened_on date"),
+    "order_currencies": "order_id string, currency string",
+    "exchange_rates": (
+        "currency string, rate_date date, usd_rate decimal(12,6), published_at timestamp_ntz"),
     "source_control": (
         "control_id int, source_system string, source_type string, source_dataset string, "
         "watermark_column string, last_watermark_value string, load_frequency string, "

@@ -3,7 +3,7 @@
 import duckdb
 
 FEEDS = ["order_feed", "order_api_pages", "crm_extracts", "catalogue_snapshots",
-         "stock_snapshots", "stock_drop_lines", "warehouse_sites", "source_control"]
+         "stock_snapshots", "stock_drop_lines", "warehouse_sites", "source_control", "order_currencies", "exchange_rates"]
 
 
 def duck_rows(folder: str, sql: str) -> list[tuple]:

@@ -4,8 +4,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.layout import zorder
 from ledgerline.plans.common import builds
-from ledgerline.plans.layout import files_touched
-from ledgerline.sources.storage import data_file_stats
+from ledgerline.plans.dimensions import customer_dim_history
+from ledgerline.plans.layout import compact_dimension_files, files_touched
+from ledgerline.plans.warehouse import Warehouse
+from ledgerline.sources.storage import data_file_stats, snapshot_path
 
 
 def _plan(df) -> str:
@@ -35,3 +37,17 @@ def test_plans_push_filters_and_avoid_python(spark, small):
         assert forbidden not in fact_plan
     # The top-1 per order is limited per key before the shuffle.
     assert "WindowGroupLimit" in plan
+
+
+def test_compaction_packs_small_files(spark, small, scratch):
+    """A dimension in many files, as after many small loads, becomes one or a few near the target."""
+    stored = snapshot_path(Warehouse(scratch).customer_dim, dt.date(2024, 6, 30))
+    rows = customer_dim_history(spark, small, "2024-06-30").checkpoint()
+    rows.repartition(24).write.parquet(stored)
+    compacted = compact_dimension_files(spark, small, warehouse=scratch).collect()
+    assert sorted(compacted) == sorted(rows.collect())
+    assert data_file_stats(spark, f"{scratch}/compacted/customer_dim").files == 1
+    target = data_file_stats(spark, stored).bytes // 3
+    compact_dimension_files(spark, small, target_bytes=target, warehouse=scratch)
+    assert data_file_stats(spark, f"{scratch}/compacted/customer_dim").files == 3
+    assert data_file_stats(spark, stored).files == 24
