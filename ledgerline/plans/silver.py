@@ -185,16 +185,13 @@ def silver_inventory_snapshot(spark: SparkSession, landing_root: str, load_date=
         "units_received", "units_dispatched", "load_date")
 
 
-def latest_customer_snapshot(spark: SparkSession, landing_root: str,
-                             load_date=None) -> DataFrame:
-    """Newest CRM record per customer landed by the load date."""
-    landing = Landing(spark, landing_root)
-    day = resolve_day(load_date)
-    return latest_customers(landing.crm_extracts, day)
-
-
-def count_rejected_customers(spark: SparkSession, landing_root: str, load_date=None) -> int:
-    """CRM rows set aside for a NULL customer id, for the run log."""
+def latest_customer_snapshot(spark: SparkSession, landing_root: str, load_date=None,
+                             warehouse: str | None = None) -> DataFrame:
+    """Write and return the newest CRM record per customer; rows without a customer id are counted in a log."""
     landing = Landing(spark, landing_root)
     day = resolve_day(load_date)
-    return rejected_crm_rows(landing.crm_extracts, day).count()
+    wh = fresh_warehouse(spark, warehouse, "latest-customers")
+    replace_partition(latest_customers(landing.crm_extracts, day), wh.latest_customers, "load_date", day)
+    spark.createDataFrame([(day, rejected_crm_rows(landing.crm_extracts, day).count())],
+                          "load_date date, rejected bigint").write.mode("append").parquet(wh.customer_log)
+    return read_partition(spark, wh.latest_customers, day).drop("load_date")

@@ -75,6 +75,18 @@ class Warehouse:
     def run_log(self) -> str:
         return f"{self.root}/logs/run_log"
 
+    @property
+    def customer_log(self) -> str:
+        return f"{self.root}/logs/latest_customers"
+
+    @property
+    def customer_dim_log(self) -> str:
+        return f"{self.root}/logs/customer_dim"
+
+    @property
+    def latest_customers(self) -> str:
+        return f"{self.root}/silver/latest_customers"
+
     @property
     def repair_log(self) -> str:
         return f"{self.root}/logs/repairs"

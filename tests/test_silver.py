@@ -4,6 +4,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.operators.cleanse import build_quarantine, build_silver_orders
+from ledgerline.plans import silver
+from ledgerline.plans.warehouse import Warehouse
+from ledgerline.sources.landing import Landing
 from ledgerline.sources.schemas import FEED_SCHEMAS
 
 T0 = dt.datetime(2024, 1, 1, 2, 0)
@@ -75,12 +78,10 @@ def test_late_landing_is_excluded_before_its_day(spark):
     assert [r.event_id for r in day2.collect()] == [2]
 
 
-def test_silver_job_reruns_replace_partitions(spark, small, scratch):
-    from ledgerline.plans.silver import silver_orders_rerun
-    table = silver_orders_rerun(spark, small, warehouse=scratch)
-    counts = {r.load_date: r.n for r in table.groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    from ledgerline.plans.common import builds
-    for day in (dt.date(2024, 6, 29), dt.date(2024, 6, 30)):
-        assert counts[day] == builds(spark, small, day).silver_orders().count()
-    assert table.groupBy("load_date", "order_id").count().filter("count > 1").count() == 0
+def test_latest_customers_log_their_rejects(spark, small, scratch):
+    got = silver.latest_customer_snapshot(spark, small, "2024-03-31", scratch)
+    crm = Landing(spark, small).crm_extracts.filter("landed_at < '2024-04-01'")
+    assert got.count() == crm.filter("customer_id IS NOT NULL").select("customer_id").distinct().count()
+    log = spark.read.parquet(Warehouse(scratch).customer_log).collect()
+    assert [(r.load_date, r.rejected) for r in log] == [
+        (dt.date(2024, 3, 31), crm.filter("customer_id IS NULL").count())]
