@@ -131,3 +131,12 @@ def test_stock_at_the_threshold_counts_as_low(spark):
     catalogue = spark.createDataFrame([("p1", "Toys")], "product_id string, category string")
     assert rows(analytics.stock_below_threshold(stock, catalogue)) == {
         ("p1", "w1", DAY, 5, 7, 2, "Toys"), ("p1", "w2", DAY, 7, 7, 0, "Toys")}
+
+
+def test_an_over_large_order_does_not_stop_the_others(spark):
+    """Made-up order whose revenue doesn't fit its column: NULL for that row alone."""
+    orders = spark.createDataFrame([(2_000_000_000, D("99999999.99"), D("0.00")),
+                                    (2, D("10.00"), D("0.50"))],
+                                   "quantity int, unit_price decimal(10,2), discount decimal(5,2)")
+    got = facts.add_revenue(orders).select("gross_revenue", "net_revenue").collect()
+    assert [tuple(r) for r in got] == [(None, None), (D("25.40"), D("12.70"))]
