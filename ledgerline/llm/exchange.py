@@ -33,9 +33,13 @@ def in_chunks(documents: DataFrame, chunks: int, *more: str) -> DataFrame:
     return rows.withColumn("chunk", F.pmod(F.xxhash64("place"), F.lit(chunks)).cast("int"))
 
 
-def chunk_count(documents: DataFrame, rows: int = 1000) -> int:
-    """Chunks of one to two thousand documents; a power of two, and 16 at least."""
-    return 1 << max(16, documents.count() // rows).bit_length() - 1
+def chunk_count(documents: DataFrame, size: int = 1 << 21) -> int:
+    """Chunks of one to two times ``size`` bytes of text on average; a power of two, and 16 at least.
+
+    Every document counts for 100 bytes more, so that many short ones don't meet in one chunk.
+    """
+    total = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 100)).first()[0] or 0
+    return 1 << max(16, total // size).bit_length() - 1
 
 
 def shortened(codes: np.ndarray, parts: int) -> np.ndarray:
