@@ -28,7 +28,7 @@ from ledgerline.llm.words import mix, slices, split_words
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Sightings that the next shorter state's distribution counts for, in states of one word and of two.
-PRIORS = (1000.0, 1000.0)
+PRIORS = (1000.0, 100.0)
 #: Longer texts are read in stretches of so many tokens side by side.
 STRETCH = 512
 
