@@ -42,9 +42,9 @@ def chunk_count(documents: DataFrame, size: int = 1 << 21) -> int:
     return 1 << max(16, total // size).bit_length() - 1
 
 
-def shortened(codes: np.ndarray, parts: int) -> np.ndarray:
-    """Codes without the bits that don't travel: 48 and those of the code range are kept."""
-    lost = max(0, 16 - (parts.bit_length() - 1))
+def shortened(codes: np.ndarray, parts: int, bits: int = 48) -> np.ndarray:
+    """Codes without the bits that don't travel: ``bits`` (48 at most) and those of the range are kept."""
+    lost = max(0, 65 - bits - parts.bit_length())
     return codes >> np.uint64(lost) << np.uint64(lost)
 
 

@@ -29,6 +29,11 @@ _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Sightings that the next shorter state's distribution counts for, in states of one word and of two.
 PRIORS = (1000.0, 100.0)
+#: Bits by which sequences of several words are told apart, besides those of their code range.  With D
+#: distinct sequences in R ranges a count is wrong with a chance of D / R / 2**40, about one in a million.
+SEQUENCE_BITS = 40
+#: Bytes of text in a chunk, at least: larger chunks share more sequences and so send fewer.
+CHUNK_BYTES = 1 << 22
 #: Longer texts are read in stretches of so many tokens side by side.
 STRETCH = 512
 
@@ -56,7 +61,8 @@ class Tokens:
             before[bounds[:-1]] = start
             sequences.append(mix(before * _STEP + tokens))
             start = mix(start * _STEP + _START)
-        return cls(shortened(np.array(sequences), parts), bounds)
+        longer = [shortened(codes, parts, SEQUENCE_BITS) for codes in sequences[1:]]
+        return cls(np.array([shortened(tokens, parts), *longer]), bounds)
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.bounds[:-1])
@@ -171,7 +177,7 @@ def score_texts(documents: DataFrame, learn: Column, priors: tuple[float, ...] =
     learning), ``train_tokens``, ``base_score`` (by single words alone) and ``score``.  Null texts
     count as empty and consist of the end.  Without any text to learn from every token is sure.
     """
-    parts = chunk_count(documents)
+    parts = chunk_count(documents, CHUNK_BYTES)
     learned = documents.withColumn("learned", F.coalesce(learn, F.lit(False)))
     chunked = in_chunks(learned, parts, "learned")
     total, distinct = vocabulary(learned.where("learned"), parts)
