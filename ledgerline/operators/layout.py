@@ -11,14 +11,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.sources.storage import data_file_stats
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
-# Bits per column in the interleaved key: 2^16 buckets per column.
-ZORDER_BITS = 16
+# Bits per column in the interleaved key: about 2^10 buckets per column, enough for 2^20 files.
+ZORDER_BITS = 10
 
 
 def compact_table(df: DataFrame, source_path: str, target_path: str,
@@ -36,50 +37,48 @@ def compact_table(df: DataFrame, source_path: str, target_path: str,
     return files
 
 
-def _scaled(column: Column, low: Column, high: Column, bits: int) -> Column:
-    """Map a numeric column onto 1..2^bits-1 by its range; NULL maps to 0 (sorts first)."""
-    top = (1 << bits) - 1
-    span = F.greatest(high - low, F.lit(1)).cast("double")
-    bucket = F.floor((column - low).cast("double") / span * (top - 1)).cast("long") + 1
-    return F.coalesce(bucket, F.lit(0).cast("long"))
-
-
-def morton_key(columns: Sequence[Column], bounds: Sequence[tuple[Column, Column]],
-               bits: int = ZORDER_BITS) -> Column:
-    """Interleave the bits of each scaled column into one sortable key."""
-    scaled = [_scaled(c, lo, hi, bits) for c, (lo, hi) in zip(columns, bounds)]
-    n = len(scaled)
+def morton_key(ranks: Sequence[Column], bits: int = ZORDER_BITS) -> Column:
+    """Interleave the lowest ``bits`` bits of each rank into one sortable key."""
+    n = len(ranks)
     key = F.lit(0).cast("long")
     for bit in range(bits):
-        for i, value in enumerate(scaled):
-            piece = F.shiftleft(F.shiftright(value, bit).bitwiseAND(F.lit(1)),
+        for i, rank in enumerate(ranks):
+            piece = F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1).cast("long")),
                                 bit * n + (n - 1 - i))
             key = key.bitwiseOR(piece)
     return key
 
 
-def zorder(df: DataFrame, columns: Sequence[str], files: int,
-           day_columns: Sequence[str] = ()) -> DataFrame:
-    """Cluster rows on an interleaved (Z-order) key of ``columns`` into ``files`` ranges.
+def _ranked(df: DataFrame, columns: Sequence[str], ranks: Sequence[str], bits: int) -> DataFrame:
+    """Add to each row the share of rows with smaller values, in steps from 1 to 2**bits - 1.
 
-    Columns named in ``day_columns`` are yyyymmdd integers; they are
-    bucketed on their day number so gaps between months do not waste
-    buckets.  Column ranges are scalar subqueries (two bounds per column).
+    Columns with few distinct values so use the whole range too.  NULL has rank 0.
+    """
+    steps = (1 << bits) - 2
+    ranked = df.select("*", *[F.col(c).cast("double").alias(r) for c, r in zip(columns, ranks)])
+    quantiles = ranked.approxQuantile(list(ranks), [i / steps for i in range(1, steps)], 0.25 / steps)
+    for rank, found in zip(ranks, quantiles):
+        first = {border: i for i, border in reversed(list(enumerate(found or [0.0], 2)))}
+        borders = sorted(first)
+        # One rank for each bucket between borders, and the last for NaN.
+        places = F.lit([1, *[first[border] for border in borders], steps + 1])
+        bucket = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol=rank, outputCol=f"{rank}_bucket",
+                            handleInvalid="keep")
+        ranked = bucket.transform(ranked).withColumn(rank, F.when(F.col(rank).isNull(), 0).otherwise(
+            places[F.col(f"{rank}_bucket").cast("int")]).cast("long")).drop(f"{rank}_bucket")
+    return ranked
+
+
+def zorder(df: DataFrame, columns: Sequence[str], files: int, bits: int = ZORDER_BITS) -> DataFrame:
+    """Cluster rows on an interleaved (Z-order) key of numeric ``columns`` into ``files`` ranges.
+
+    Values are ranked by approximate quantiles, so that columns with outliers, gaps or a few very
+    frequent values are cut as finely as others.  This reads the columns once before the rewrite.
     """
-    values = []
-    for name in columns:
-        col = F.col(name)
-        if name in day_columns:
-            col = F.unix_date(F.to_date(F.col(name).cast("string"), "yyyyMMdd"))
-        values.append(col)
-    with_values = df.select("*", *[v.alias(f"__z{i}") for i, v in enumerate(values)])
-    bounds = [(with_values.agg(F.min(f"__z{i}")).scalar(),
-               with_values.agg(F.max(f"__z{i}")).scalar()) for i in range(len(values))]
-    key = morton_key([F.col(f"__z{i}") for i in range(len(values))], bounds)
-    keyed = with_values.withColumn("__zkey", key)
-    return (keyed.repartitionByRange(files, "__zkey")
-                 .sortWithinPartitions("__zkey")
-                 .drop("__zkey", *[f"__z{i}" for i in range(len(values))]))
+    ranks = [f"__rank{i}" for i in range(len(columns))]
+    keyed = _ranked(df, columns, ranks, bits).withColumn("__zkey", morton_key([F.col(r) for r in ranks], bits))
+    return (keyed.repartitionByRange(files, "__zkey").sortWithinPartitions("__zkey")
+                 .drop("__zkey", *ranks))
 
 
 def sort_into_files(df: DataFrame, columns: Sequence[str], files: int) -> DataFrame:

@@ -60,8 +60,7 @@ def zorder_fact_tables(spark: SparkSession, landing_root: str, load_date=None,
     for table in ("fact_sales", "fact_inventory"):
         target = f"{wh.root}/clustered/{table}"
         clustered = zorder(spark.read.parquet(wh.gold(table)).filter(day),
-                           ["date_key", "product_sk"], count(wh.gold(table)),
-                           day_columns=["date_key"])
+                           ["date_key", "product_sk"], count(wh.gold(table)))
         clustered.write.mode("overwrite").parquet(target)
         stats.append((table, target))
     target = f"{wh.root}/clustered/customer_dim_history"
