@@ -19,6 +19,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Benchmarks with more windows than this are joined by a shuffle instead of a broadcast.
 BROADCAST_WINDOWS = 1_000_000
+#: Documents of more words are read in parts, each with the words that its last windows reach into.
+PART = 2000
 
 
 def normalised_words(text: Column) -> Column:
@@ -57,9 +59,16 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     small = sum(sizes.values()) <= BROADCAST_WINDOWS
     words = documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
                              normalised_words(F.col("text")).alias("words"))
-    last = F.size("words") - min(sizes, default=window) + 1
+    # The count stands before the explode, or every exploded row would carry the words of its document.
+    words = words.select("*", F.size("words").alias("n_words"))
+    offsets = F.sequence(F.lit(0), F.greatest(F.col("n_words") - 1, F.lit(0)), F.lit(PART))
+    parts = words.select("doc_id", "text_hash", "n_words", F.explode(F.transform(
+        offsets, lambda o: F.struct(o.alias("offset"),
+                                    F.slice("words", o + 1, PART + window - 1).alias("words")))).alias("part"))
+    parts = parts.select("doc_id", "text_hash", "n_words", "part.*")
+    last = F.least(F.lit(PART), F.size("words") - min(sizes, default=window) + 1)
     probes = F.transform(F.sequence(F.lit(1), last), lambda i: _joined(F.col("words"), i, window))
-    rows = words.select("doc_id", "text_hash", F.size("words").alias("n_words"),
+    rows = parts.select("doc_id", "text_hash", "n_words", "offset",
                         F.posexplode_outer(F.when(last >= 1, probes)).alias("start", "probe"))
     matches = []
     for length in sorted(sizes):
@@ -72,11 +81,13 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         matches.append(F.col(f"match{length}"))
     nothing = F.expr("cast(array() as array<struct<length int, items array<string>>>)")
     found = F.filter(F.array(*matches), lambda m: m.isNotNull()) if matches else nothing
-    first = F.coalesce("start", F.lit(0)) == 0
+    first = F.col("offset") + F.coalesce("start", F.lit(0)) == 0
+    rows = rows.where(first | F.coalesce(F.lit(None), *matches).isNotNull())
     reach = F.array_max(F.transform("found", lambda m: m["length"]))
-    hits = F.when(F.size("found") > 0, F.sequence(F.col("start") + 1, F.col("start") + reach))
+    hits = F.when(F.size("found") > 0, F.sequence(F.col("offset") + F.col("start") + 1,
+                                                      F.col("offset") + F.col("start") + reach))
     items = F.flatten(F.transform("found", lambda m: m["items"]))
-    return (rows.withColumn("found", found).where(first | (F.size("found") > 0))
+    return (rows.withColumn("found", found)
             .groupBy("doc_id", "text_hash", "n_words")
             .agg(F.count_if(first).alias("n_rows"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_set(hits)))).alias("hits"),

@@ -104,7 +104,9 @@ def words_of(text):
     return WORDS.findall("".join(c.lower() if c < "\x7f" else c for c in text or ""))
 
 
-def test_contamination_matches_a_plain_scan(spark):
+@pytest.mark.parametrize("part", [2000, 7])
+def test_contamination_matches_a_plain_scan(spark, monkeypatch, part):
+    monkeypatch.setattr(decontamination, "PART", part)
     rng = random.Random(5)
     vocabulary = ["ab", "Cd", "éf", "7", "文"]
     say = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
