@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import analytics, kpis, order_history, quality
+from ledgerline.operators import analytics, kpis, order_history, quality, related
 from ledgerline.operators.dimensions import build_dim_date
 from ledgerline.plans.common import builds, resolve_day
 from ledgerline.plans.gold import DATE_RANGE
@@ -13,6 +13,9 @@ from ledgerline.operators.snapshots import silver_catalogue_snapshot
 from ledgerline.operators.punctuality import missed_loads
 from ledgerline.sources.landing import Landing
 
+#: The account that all guests of the shop order through.
+GUEST_CHECKOUT = "CU0000000001"
+
 
 def _calendar(spark: SparkSession) -> DataFrame:
     return build_dim_date(spark, *DATE_RANGE)
@@ -124,6 +127,13 @@ def customer_cohort_retention(spark: SparkSession, landing_root: str, load_date=
     return order_history.cohort_retention(builds(spark, landing_root, load_date).silver_orders())
 
 
+def related_products(spark: SparkSession, landing_root: str, load_date=None, k: int = 10,
+                     shared_accounts=(GUEST_CHECKOUT,)) -> DataFrame:
+    """The products that most buyers of each product bought too."""
+    return related.related_products(builds(spark, landing_root, load_date).silver_orders(),
+                                    shared_accounts, k)
+
+
 def stock_cover_by_product(spark: SparkSession, landing_root: str, load_date=None,
                            days: int = 30) -> DataFrame:
     """How many days the stock of each product lasts at the recent rate of orders."""
