@@ -51,3 +51,19 @@ def test_backfill_matches_single_date_facts(spark, small, scratch):
         got = out[day]
         assert (got.sales_rows, got.net_revenue_total) == (sales[0], sales[1])
         assert (got.inventory_rows, got.units_dispatched_total) == (stock[0], stock[1])
+
+
+def test_backfill_copies_orders_to_days_only_when_writing(spark, small, scratch):
+    from ledgerline.operators.backfill import on_load_date, sales_for_range
+    from ledgerline.plans.gold import write_days
+    first, last = dt.date(2024, 2, 1), dt.date(2024, 2, 29)
+    b = builds(spark, small, last)
+    ranges = sales_for_range(b.landing.order_feed, b.landing.catalogue_snapshots, b.customer_dim(), b.product_dim(),
+                             b.warehouse_dim(), first, last).checkpoint()
+    assert ranges.count() < 3 * on_load_date(ranges, last).count()
+    days = [last - dt.timedelta(days=1), last]
+    write_days(ranges, scratch, days)
+    write_days(ranges.filter(F.lit(False)), scratch, days[:1])
+    stored = spark.read.parquet(scratch)
+    assert stored.exceptAll(on_load_date(ranges, last).select(*stored.columns)).isEmpty()
+    assert stored.count() == on_load_date(ranges, last).count()
