@@ -16,7 +16,7 @@ SHARDS = 16
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts and those without any letter, which have no language."""
+    """Drop texts in no language or in a mixture without a main one, and fill in missing languages."""
     return language_id.keep_identified(docs)
 
 

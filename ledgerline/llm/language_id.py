@@ -27,6 +27,8 @@ PIECE, SIDE_BY_SIDE = 128, 512
 #: Learned from for each language at most: documents, and characters of each from a random place.
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 500, 200
 STEPS, BATCH, LENGTH = 400, 128, 48
+#: Mean probability that the language of a document needs for the document to stay in a corpus.
+LEAST_SHARE = 0.5
 
 
 def _gate(x: np.ndarray) -> np.ndarray:
@@ -233,12 +235,14 @@ def language_report(documents: DataFrame) -> DataFrame:
 
 @keeps_columns
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """Drop documents in no identifiable language: null texts and those without a letter.
+    """Drop documents in no identifiable language, and name the language of those without a ``lang``.
 
-    Where no document has a ``lang`` to learn from, all others stay as well.
+    These are null texts, texts without a letter and mixtures in which no language reaches
+    ``LEAST_SHARE``.  Where no document has a ``lang`` to learn from, all texts with a letter stay.
     """
     model = fit_languages(documents, ~held_out(F.col("doc_id")))
     if model is None:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(documents, model)
-    return found.where(F.col("lang_score") > 0).drop("lang_pred", "lang_score")
+    return (found.where(F.col("lang_score") >= LEAST_SHARE)
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "lang_score"))

@@ -52,6 +52,17 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert kept.columns == table.columns and kept.count() == 302
 
 
+def test_mixtures_go_and_missing_languages_are_filled_in(spark):
+    """Invented languages of one syllable set each; the mixture has a third of all three."""
+    rng = random.Random(2)
+    parts = {"xa": ["ko", "ra", "mi"], "xb": ["sch", "ung", "tz"], "xc": ["lly", "ow", "th"]}
+    say = lambda lang: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(60))
+    rows = [(i, say(lang), lang, "web", 0) for i, lang in enumerate(list(parts) * 60)]
+    rows += [(900, say("xb"), None, "web", 0), (901, " ".join(say(lang)[:300] for lang in parts), None, "web", 0)]
+    kept = {r.doc_id: r.lang for r in language_id.keep_identified(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert kept == {i: lang for i, _, lang, _, _ in rows[:180]} | {900: "xb"}
+
+
 def test_nothing_to_learn_from(spark):
     assert language_id.language_report(documents(spark, [])).count() == 0
     row = documents(spark, ["text"]).selectExpr("doc_id", "text", "cast(null as string) as lang")
