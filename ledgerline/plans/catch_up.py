@@ -1,4 +1,4 @@
-"""Nights to catch up: raw files into Bronze, then Silver and both facts, one day after the other."""
+"""Nights to catch up: each day's raw files into Bronze, then Silver and both facts of every day."""
 
 from __future__ import annotations
 
@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.context import RunContext
+from ledgerline.functions.dates import landed_on_or_before, next_midnight
 from ledgerline.operators import control as ctl
+from ledgerline.operators.backfill import VALID_RANGE
 from ledgerline.operators.dimensions import warehouse_dim
 from ledgerline.operators.facts import build_fact_inventory, build_fact_sales
 from ledgerline.operators.snapshots import silver_catalogue_snapshot, silver_inventory_snapshot
 from ledgerline.plans.common import first_day, fresh_warehouse, stored_warehouses
 from ledgerline.plans.dimensions import run_customer_day, run_product_dim
-from ledgerline.plans.gold import daily_totals, write_partition
+from ledgerline.plans.gold import daily_totals, write_days, write_partition
 from ledgerline.plans.ingest import LOADED_MARKS, append_bronze, current_control, ingest_runs, with_marks
 from ledgerline.plans.nightly import BronzeView
 from ledgerline.plans.raw_files import RAW_FEEDS, land_day, pending_days
@@ -66,21 +68,39 @@ def move_marks(landing: Landing, warehouse: Warehouse, ctx: RunContext,
     return {r.source_system: r.last_watermark for r in read_snapshot(spark, root, day).collect()}
 
 
-def build_day(bronze: BronzeView, warehouse: Warehouse, warehouses: DataFrame, day: dt.date,
-              first_date: dt.date) -> None:
-    """Silver, both changing dimensions and both facts at one load date, each from the state before it."""
-    spark = bronze.spark
-    catalogue = silver_catalogue_snapshot(bronze.catalogue_snapshots, day)
-    silver = carry_silver_orders(bronze.order_feed, catalogue, warehouse, day)
-    run_customer_day(bronze.crm_extracts, warehouse, day, first_date)
-    run_product_dim(bronze.catalogue_snapshots, warehouse, day)
-    customers = read_snapshot(spark, warehouse.customer_dim, day)
-    products = read_snapshot(spark, warehouse.product_dim, day)
-    write_partition(build_fact_sales(silver, customers, products, warehouses, day),
-                    warehouse.gold("fact_sales"), day, "fact_sales")
-    write_partition(build_fact_inventory(silver_inventory_snapshot(bronze.stock_snapshots, day), products,
-                                         warehouses, day),
-                    warehouse.gold("fact_inventory"), day, "fact_inventory")
+def steady_stretches(bronze: BronzeView, days: list[dt.date]) -> list[list[dt.date]]:
+    """Cut ``days`` where customers or a catalogue landed: within a stretch the dimensions stay the same."""
+    if not days:
+        return []
+    loads = bronze.crm_extracts.select("landed_at").unionByName(bronze.catalogue_snapshots.select("landed_at"))
+    later = landed_on_or_before(loads, days[-1]).filter(F.col("landed_at") >= next_midnight(days[0]))
+    landed = [row.day for row in later.select(F.to_date("landed_at").alias("day")).distinct().collect()]
+    starts = sorted({days[0], *(min(day for day in days if day >= load) for load in landed)})
+    return [[day for day in days if start <= day and (end is None or day < end)]
+            for start, end in zip(starts, [*starts[1:], None])]
+
+
+def build_days(bronze: BronzeView, warehouse: Warehouse, warehouses: DataFrame, days: list[dt.date],
+               first_date: dt.date) -> None:
+    """Silver, both changing dimensions and both facts of a steady stretch of load dates.
+
+    The dimensions and the stock are carried from day to day.  Orders are ranked and keyed once for all
+    days; each day's partition then takes the rows that are valid on it.
+    """
+    spark, last = bronze.spark, days[-1]
+    carry_silver_orders(bronze.order_feed, silver_catalogue_snapshot(bronze.catalogue_snapshots, last), warehouse,
+                        *days)
+    for day in days:
+        run_customer_day(bronze.crm_extracts, warehouse, day, first_date)
+        run_product_dim(bronze.catalogue_snapshots, warehouse, day)
+        products = read_snapshot(spark, warehouse.product_dim, day)
+        write_partition(build_fact_inventory(silver_inventory_snapshot(bronze.stock_snapshots, day), products,
+                                             warehouses, day),
+                        warehouse.gold("fact_inventory"), day, "fact_inventory")
+    orders = read_snapshot(spark, warehouse.order_winners, last)
+    sales = build_fact_sales(orders, read_snapshot(spark, warehouse.customer_dim, last),
+                             read_snapshot(spark, warehouse.product_dim, last), warehouses, last, more=VALID_RANGE)
+    write_days(sales, warehouse.gold("fact_sales"), days)
 
 
 def catch_up_pending_days(spark: SparkSession, landing_root: str, warehouse: str | None = None) -> DataFrame:
@@ -99,10 +119,12 @@ def catch_up_pending_days(spark: SparkSession, landing_root: str, warehouse: str
     days, landed = sorted({day for source in RAW_FEEDS for day in pending_days(landing, source)}), []
     for day in days:
         rows, mark = ingest_day(landing, wh, RunContext.for_date(day))
-        build_day(BronzeView(landing, wh), wh, spark.read.parquet(wh.gold("warehouse_dim")), day, first)
         landed.append((day, rows["orders"], rows["inventory"], mark))
-    landed = spark.createDataFrame(
+    bronze = BronzeView(landing, wh)
+    for stretch in steady_stretches(bronze, days):
+        build_days(bronze, wh, spark.read.parquet(wh.gold("warehouse_dim")), stretch, first)
+    arrived = spark.createDataFrame(
         landed, "load_date date, orders_landed bigint, stock_landed bigint, orders_mark timestamp_ntz")
-    return (landed.join(daily_totals(spark, wh, days), "load_date")
+    return (arrived.join(daily_totals(spark, wh, days), "load_date")
             .select("load_date", "orders_landed", "stock_landed", "sales_rows", "net_revenue_total",
                     "inventory_rows", "units_dispatched_total", "orders_mark"))

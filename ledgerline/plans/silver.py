@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,15 +11,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.context import RunContext
 from ledgerline.functions.dates import landed_on_or_before, next_midnight
+from ledgerline.operators.backfill import VALID_RANGE, on_load_date, order_versions
 from ledgerline.operators.cleanse import (DEFAULT_RATE, FEED_COLUMNS, INVALID_DATE,
-                                          MISSING_FIELD, classify_orders, latest_order,
-                                          quarantine_rows, repair_orders, silver_from_classified,
-                                          silver_from_latest, valid_orders)
+                                          MISSING_FIELD, classify_orders, quarantine_rows,
+                                          repair_orders, silver_from_classified, silver_from_latest)
 from ledgerline.operators.snapshots import (latest_customer_snapshot as latest_customers,
                                             rejected_crm_rows, silver_catalogue_snapshot as
                                             catalogue_snapshot, silver_inventory_snapshot as
                                             inventory_snapshot)
-from ledgerline.plans.common import fresh_warehouse, resolve_day
+from ledgerline.plans.common import fresh_warehouse, replace_each_day, resolve_day
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.landing import Landing
 from ledgerline.sources.storage import (latest_snapshot_before, observed, observed_count, read_snapshot,
@@ -26,6 +27,8 @@ from ledgerline.sources.storage import (latest_snapshot_before, observed, observ
 
 STAGES = ["read", MISSING_FIELD, INVALID_DATE, "valid", "deduplicated", "unmatched_catalogue",
           "written"]
+#: What is kept of the newest event of an order, to compare later events with.
+WINNER_COLUMNS = [name for name in FEED_COLUMNS if name != "run_id"]
 
 
 def run_silver_orders(order_events: DataFrame, catalogue: DataFrame, warehouse: Warehouse,
@@ -60,31 +63,36 @@ def run_silver_orders(order_events: DataFrame, catalogue: DataFrame, warehouse:
     return {stage: int(counts.get(stage, 0)) for stage in STAGES}
 
 
-def newest_events(order_events: DataFrame, warehouse: Warehouse, day: dt.date) -> DataFrame:
-    """The newest valid event of every order at ``day``, stored as that date's snapshot.
+def newest_events(order_events: DataFrame, warehouse: Warehouse, days: Sequence[dt.date]) -> DataFrame:
+    """The newest valid event of every order on each of ``days``, valid over ranges of load dates.
 
     Only the events that landed after the newest earlier snapshot are read and ranked against its
     rows; without one, all events are.  An event that lost once can't win later, so both give the
     same rows.  A rerun starts from the same earlier snapshot.
     """
     spark, root = order_events.sparkSession, warehouse.order_winners
-    before = latest_snapshot_before(spark, root, day)
-    events = landed_on_or_before(order_events.select(*FEED_COLUMNS), day)
+    before = latest_snapshot_before(spark, root, days[0])
+    events = landed_on_or_before(order_events.select(*WINNER_COLUMNS), days[-1])
     if before is not None:
-        events = events.filter(F.col("landed_at") >= next_midnight(before))
-    valid = valid_orders(classify_orders(events))
-    if before is not None:
-        valid = valid.unionByName(read_snapshot(spark, root, before))
-    write_snapshot(latest_order(valid), root, day)
-    return read_snapshot(spark, root, day)
+        dates = {name: F.col(name).cast("string") for name in ("order_date", "delivery_date")}
+        earlier = on_load_date(read_snapshot(spark, root, before), before).withColumns(dates)
+        events = events.filter(F.col("landed_at") >= next_midnight(before)).unionByName(earlier.select(*WINNER_COLUMNS))
+    return order_versions(events, days[0], days[-1], [c for c in WINNER_COLUMNS if c != "order_id"])
 
 
 def carry_silver_orders(order_events: DataFrame, catalogue: DataFrame, warehouse: Warehouse,
-                        day: dt.date, rate: Decimal = DEFAULT_RATE) -> DataFrame:
-    """Write the Silver orders of ``day`` from yesterday's winners and today's events, and return them."""
-    winners = newest_events(order_events, warehouse, day)
-    replace_partition(silver_from_latest(winners, catalogue, day, rate), warehouse.silver_orders, "load_date", day)
-    return read_partition(order_events.sparkSession, warehouse.silver_orders, day)
+                        *days: dt.date, rate: Decimal = DEFAULT_RATE) -> DataFrame:
+    """Write the Silver orders of ``days`` from the winners before them and the events since, and return them.
+
+    ``days`` ascend and share one catalogue.  Their orders are ranked and enriched once, and stored as
+    the last day's snapshot with the range of load dates on which each row is valid.
+    """
+    spark, path = order_events.sparkSession, warehouse.silver_orders
+    silver = silver_from_latest(newest_events(order_events, warehouse, days), catalogue, days[-1], rate,
+                                more=["landed_at", *VALID_RANGE])
+    write_snapshot(silver, warehouse.order_winners, days[-1])
+    replace_each_day(read_snapshot(spark, warehouse.order_winners, days[-1]).drop("landed_at"), path, list(days))
+    return spark.read.parquet(path).filter(F.col("load_date").isin(*days))
 
 
 def read_partition(spark: SparkSession, path: str, day: dt.date) -> DataFrame:

@@ -14,6 +14,7 @@ from ledgerline.plans.silver import carry_silver_orders
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.api_pages import parse_order_pages
 from ledgerline.sources.landing import Landing
+from ledgerline.sources.storage import snapshot_dates
 
 FIRST, SECOND, THIRD = (dt.date(2024, 7, day) for day in (1, 2, 3))
 
@@ -65,6 +66,30 @@ def test_carried_silver_equals_the_full_build(spark, small, scratch):
         assert got.select(*want.columns).exceptAll(want).isEmpty()
 
 
+def test_silver_of_several_days_equals_full_builds(spark, small, scratch):
+    """Days computed together, after an earlier day and with a gap, and the same days again."""
+    landing, warehouse = Landing(spark, small), Warehouse(scratch)
+    days = [dt.date(2024, 3, 2), dt.date(2024, 3, 3), dt.date(2024, 3, 9)]
+    catalogue = silver_catalogue_snapshot(landing.catalogue_snapshots, days[-1])
+    carry_silver_orders(landing.order_feed, catalogue, warehouse, dt.date(2024, 3, 1))
+    for _ in range(2):
+        got = carry_silver_orders(landing.order_feed, catalogue, warehouse, *days)
+        for day in days:
+            want = build_silver_orders(landing.order_feed, catalogue, day)
+            written = got.filter(F.col("load_date") == F.lit(day)).select(*want.columns)
+            assert written.count() == want.count()
+            assert written.exceptAll(want).isEmpty()
+
+
+def test_days_are_cut_where_a_dimension_changes(spark, small):
+    days = [dt.date(2024, 7, day) for day in (1, 2, 4, 5)]
+    landed = lambda *stamps: spark.createDataFrame([(dt.datetime(*stamp),) for stamp in stamps],
+                                                   "landed_at timestamp_ntz")
+    landing = Landing(spark, small, {"crm_extracts": landed((2024, 6, 30, 2), (2024, 7, 1, 2), (2024, 7, 3, 2)),
+                                     "catalogue_snapshots": landed((2024, 7, 5, 0), (2024, 7, 6, 0))})
+    assert catch_up.steady_stretches(landing, days) == [days[:2], days[2:3], days[3:]]
+
+
 @pytest.fixture(scope="module")
 def caught_up(spark, data_root, tmp_path_factory):
     warehouse = str(tmp_path_factory.mktemp("catch-up"))
@@ -87,6 +112,10 @@ def test_caught_up_days_equal_full_builds(spark, small, caught_up):
         assert tuple(row) == (day, pages.count(), drops.count(), *sales, *units, mark)
 
 
+def test_orders_are_ranked_once_for_all_pending_days(spark, caught_up):
+    assert snapshot_dates(spark, Warehouse(caught_up[0]).order_winners) == [THIRD]
+
+
 def test_catching_up_again_changes_nothing(spark, small, caught_up):
     warehouse, before = caught_up
     bronze = spark.read.parquet(Warehouse(warehouse).bronze("orders")).count()
